@@ -65,21 +65,26 @@ def hour_rate_lookup(df: DataFrame, key: str, cutoff: Column, name: str) -> Data
 
 
 def leave_hour_out_rate(df: DataFrame, key: str, cfg: ClickLogConfig = DEFAULT_CONFIG,
-                        name: str | None = None) -> DataFrame:
-    """Add ``be_{key}_convert``: the leave-own-hour-out morning conversion rate."""
+                        name: str | None = None, source: DataFrame | None = None) -> DataFrame:
+    """Add ``be_{key}_convert``: the leave-own-hour-out morning conversion rate.
+
+    The lookup is aggregated from ``source`` (default ``df``); pass the
+    un-joined input when chaining several encodings so each one aggregates
+    the same table.
+    """
     name = name or f"be_{key}_convert"
-    lookup = hour_rate_lookup(df, key, F.lit(cfg.rate_cutoff_hour), name)
+    lookup = hour_rate_lookup(df if source is None else source, key, F.lit(cfg.rate_cutoff_hour), name)
     return attach_lookup(df, lookup, [DAY, key, "hour"], {name: -1.0})
 
 
 def holdout_hour_rate(df: DataFrame, key: str, cfg: ClickLogConfig = DEFAULT_CONFIG,
-                      name: str | None = None) -> DataFrame:
+                      name: str | None = None, source: DataFrame | None = None) -> DataFrame:
     """As the leave-hour-out rate with the morning ending one hour early on the
     target day, so the target day's last morning hour contributes no labels."""
     name = name or f"be_{key}_convert"
     cutoff = F.when(F.col("day") == cfg.target_day, F.lit(cfg.rate_cutoff_hour - 1))\
         .otherwise(F.lit(cfg.rate_cutoff_hour))
-    lookup = hour_rate_lookup(df, key, cutoff, name)
+    lookup = hour_rate_lookup(df if source is None else source, key, cutoff, name)
     return attach_lookup(df, lookup, [DAY, key, "hour"], {name: -1.0})
 
 
