@@ -42,3 +42,32 @@ def digamma_col(x: Column) -> Column:
     tail = F.lit(1.0 / 120) - inv2 * tail
     tail = F.lit(1.0 / 12) - inv2 * tail
     return F.log(y) - F.lit(0.5) / y - inv2 * tail - shift
+
+
+def trigamma_np(x: np.ndarray) -> np.ndarray:
+    """psi'(x) for x > 0, by the same shift and the asymptotic series
+    1/y + 1/(2y^2) + 1/(6y^3) - 1/(30y^5) + 1/(42y^7) - 1/(30y^9)."""
+    x = np.asarray(x, dtype=np.float64)
+    shift = np.zeros_like(x)
+    for j in range(SHIFT):
+        shift += 1.0 / ((x + j) * (x + j))
+    y = x + SHIFT
+    inv = 1.0 / y
+    inv2 = inv * inv
+    series = inv + 0.5 * inv2 + inv * inv2 * (1.0 / 6 - inv2 * (1.0 / 30 - inv2 * (1.0 / 42 - inv2 / 30)))
+    return series + shift
+
+
+def trigamma_col(x: Column) -> Column:
+    shift = None
+    for j in range(SHIFT):
+        xj = x + F.lit(float(j))
+        term = F.lit(1.0) / (xj * xj)
+        shift = term if shift is None else shift + term
+    y = x + F.lit(float(SHIFT))
+    inv = F.lit(1.0) / y
+    inv2 = inv * inv
+    tail = F.lit(1.0 / 42) - inv2 / F.lit(30.0)
+    tail = F.lit(1.0 / 30) - inv2 * tail
+    tail = F.lit(1.0 / 6) - inv2 * tail
+    return inv + F.lit(0.5) * inv2 + inv * inv2 * tail + shift

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickcast.config import DEFAULT_CONFIG, ClickLogConfig
-from clickcast.functions.digamma import digamma_col, digamma_np
+from clickcast.functions.digamma import digamma_col, trigamma_col
 
 DAY = "day_number"
 
@@ -231,55 +231,98 @@ def click_buy_histogram(df: DataFrame, key: str) -> DataFrame:
     return per_key.groupBy("clicks", "buys").agg(F.count(F.lit(1)).alias("keys"))
 
 
-def _step(alpha, beta, sums):
-    s_buy, s_miss, s_all = sums
+def _rising_sums(x: float, counts: np.ndarray, power: int) -> np.ndarray:
+    """sum_{j<n} 1 / (x + j)^power for each whole n in ``counts``, exactly.
+
+    For power 1 this is psi(x + n) - psi(x), for power 2 psi'(x) - psi'(x + n).
+    """
+    top = int(counts.max()) if counts.size else 0
+    terms = 1.0 / np.power(x + np.arange(top, dtype=np.float64), power)
+    prefix = np.concatenate(([0.0], np.cumsum(terms)))
+    return prefix[counts.astype(np.int64)]
+
+
+def _moments_np(clicks, buys, w):
+    """Gradient parts and Hessian parts of the beta-binomial log-likelihood.
+
+    Counts are whole numbers, so every digamma and trigamma difference is an
+    exact finite sum, taken from one prefix sum per parameter.
+    """
+    misses = clicks - buys
+
+    def at(al, be):
+        return (float(np.sum(w * _rising_sums(al, buys, 1))),
+                float(np.sum(w * _rising_sums(be, misses, 1))),
+                float(np.sum(w * _rising_sums(al + be, clicks, 1))),
+                -float(np.sum(w * _rising_sums(al, buys, 2))),
+                -float(np.sum(w * _rising_sums(be, misses, 2))),
+                -float(np.sum(w * _rising_sums(al + be, clicks, 2))))
+    return at
+
+
+def _moments_spark(hist: DataFrame):
+    def at(al, be):
+        k, c, b = F.col("keys"), F.col("clicks"), F.col("buys")
+        row = hist.agg(
+            F.sum(k * (digamma_col(b + al) - digamma_col(F.lit(al)))),
+            F.sum(k * (digamma_col(c - b + be) - digamma_col(F.lit(be)))),
+            F.sum(k * (digamma_col(c + (al + be)) - digamma_col(F.lit(al + be)))),
+            F.sum(k * (trigamma_col(b + al) - trigamma_col(F.lit(al)))),
+            F.sum(k * (trigamma_col(c - b + be) - trigamma_col(F.lit(be)))),
+            F.sum(k * (trigamma_col(c + (al + be)) - trigamma_col(F.lit(al + be))))).first()
+        return tuple(float(v) for v in row)
+    return at
+
+
+def _next_point(alpha: float, beta: float, m) -> tuple[float, float]:
+    """One Newton step on the log-likelihood, or Minka's fixed-point step when
+    the Hessian is not negative definite or Newton leaves the positive quadrant."""
+    s_buy, s_miss, s_all, t_buy, t_miss, t_all = m
+    g_a, g_b = s_buy - s_all, s_miss - s_all
+    h_aa, h_bb, h_ab = t_buy - t_all, t_miss - t_all, -t_all
+    det = h_aa * h_bb - h_ab * h_ab
+    if h_aa < 0 and det > 0:
+        step_a = (h_bb * g_a - h_ab * g_b) / det
+        step_b = (h_aa * g_b - h_ab * g_a) / det
+        new_a, new_b = alpha - step_a, beta - step_b
+        if new_a > 0 and new_b > 0:
+            return new_a, new_b
     return alpha * s_buy / s_all, beta * s_miss / s_all
 
 
 def fit_beta_prior(df: DataFrame, key: str, start=(1.0, 1.0), max_iter: int = 1000,
-                   tol: float = 1e-10, driver_limit: int = HISTOGRAM_DRIVER_LIMIT) -> PriorFit:
+                   tol: float = 1e-10, driver_limit: int = HISTOGRAM_DRIVER_LIMIT,
+                   diverged_at: float = 1e12) -> PriorFit:
     """Maximum-likelihood Beta(alpha, beta) prior of per-key conversion.
 
-    Minka's fixed point for the beta-binomial likelihood:
-    alpha <- alpha * S[psi(buy + alpha) - psi(alpha)] / S[psi(click + alpha + beta) - psi(alpha + beta)],
-    beta likewise with click - buy. The log is first reduced to a histogram of
-    (clicks, buys) pairs, weighted by how many keys share each pair.
+    The log is reduced to a histogram of (clicks, buys) pairs weighted by how
+    many keys share each pair; the likelihood only depends on that. The
+    search starts at ``start`` and takes Newton steps on the beta-binomial
+    log-likelihood (digamma and trigamma sums), falling back to Minka's
+    fixed point where Newton is not safe; it stops when both parameters move
+    by less than ``tol``. A small histogram is iterated on the driver; a
+    larger one is summed by Spark at every step.
     """
     hist = click_buy_histogram(df, key).persist()
     try:
         n_pairs = hist.count()
-        items_row = hist.agg(F.sum("keys")).first()
-        items = int(items_row[0] or 0)
+        items = int(hist.agg(F.sum("keys")).first()[0] or 0)
         alpha, beta = start
         if n_pairs == 0:
             return PriorFit(alpha, beta, 0, 0, False)
         if n_pairs <= driver_limit:
             pdf = hist.toPandas()
-            clicks = pdf["clicks"].to_numpy(np.float64)
-            buys = pdf["buys"].to_numpy(np.float64)
-            w = pdf["keys"].to_numpy(np.float64)
-
-            def sums(al, be):
-                return (float(np.sum(w * (digamma_np(buys + al) - digamma_np(al)))),
-                        float(np.sum(w * (digamma_np(clicks - buys + be) - digamma_np(be)))),
-                        float(np.sum(w * (digamma_np(clicks + al + be) - digamma_np(al + be)))))
+            moments = _moments_np(pdf["clicks"].to_numpy(np.float64), pdf["buys"].to_numpy(np.float64),
+                                  pdf["keys"].to_numpy(np.float64))
         else:
-            def sums(al, be):
-                row = hist.agg(
-                    F.sum(F.col("keys") * (digamma_col(F.col("buys") + al) - digamma_col(F.lit(al)))),
-                    F.sum(F.col("keys") * (digamma_col(F.col("clicks") - F.col("buys") + be)
-                                           - digamma_col(F.lit(be)))),
-                    F.sum(F.col("keys") * (digamma_col(F.col("clicks") + al + be)
-                                           - digamma_col(F.lit(al + be))))).first()
-                return float(row[0]), float(row[1]), float(row[2])
-
+            moments = _moments_spark(hist)
         converged = False
         iterations = 0
         for iterations in range(1, max_iter + 1):
-            s = sums(alpha, beta)
-            if not all(np.isfinite(s)) or s[2] <= 0:
+            m = moments(alpha, beta)
+            if not all(np.isfinite(m)) or m[2] <= 0:
                 break
-            new_alpha, new_beta = _step(alpha, beta, s)
+            new_alpha, new_beta = _next_point(alpha, beta, m)
             if not (np.isfinite(new_alpha) and np.isfinite(new_beta)) or new_alpha <= 0 or new_beta <= 0:
                 alpha, beta = new_alpha, new_beta
                 break
@@ -288,6 +331,8 @@ def fit_beta_prior(df: DataFrame, key: str, start=(1.0, 1.0), max_iter: int = 10
             if done:
                 converged = True
                 break
+            if alpha + beta > diverged_at:
+                break
         return PriorFit(float(alpha), float(beta), items, iterations, converged)
     finally:
         hist.unpersist()
