@@ -33,6 +33,40 @@ def _parse_field(raw: Column, name: str, dtype: T.DataType) -> Column:
     return F.when(raw.rlike(DECIMAL_PATTERN), raw.try_cast(dtype))
 
 
+# Field kinds, one per click column, for the single-pass validity check.
+KIND_LIST, KIND_INT, KIND_BIGINT, KIND_DECIMAL = 0, 1, 2, 3
+
+
+def _kind(name: str, dtype: T.DataType) -> int:
+    if name in LIST_COLUMNS:
+        return KIND_LIST
+    if isinstance(dtype, T.IntegerType):
+        return KIND_INT
+    if isinstance(dtype, T.LongType):
+        return KIND_BIGINT
+    return KIND_DECIMAL
+
+
+def _field_ok(raw: Column, kind: Column) -> Column:
+    return (F.when(kind == KIND_LIST, F.lit(True))
+            .when(kind == KIND_INT, raw.rlike(INTEGER_PATTERN) & raw.try_cast("int").isNotNull())
+            .when(kind == KIND_BIGINT, raw.rlike(INTEGER_PATTERN) & raw.try_cast("bigint").isNotNull())
+            .otherwise(raw.rlike(DECIMAL_PATTERN) & raw.try_cast("double").isNotNull()))
+
+
+def line_is_valid(fields: Column) -> Column:
+    """True when the split line has one field per click column and each field
+    parses as its column's type.
+
+    It is one pass over the field array. A filter on validity is pushed
+    below the typed projection, and written field by field it would split
+    the line once per column there.
+    """
+    kinds = F.array(*[F.lit(_kind(name, dtype)) for name, dtype in CLICK_FIELDS])
+    every_field = F.forall(F.zip_with(fields, kinds, _field_ok), lambda ok: ok)
+    return F.coalesce((F.size(fields) == len(CLICK_FIELDS)) & every_field, F.lit(False))
+
+
 def split_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``fields``: the stripped line split on runs of white space.
 
@@ -59,7 +93,8 @@ def parse_fields(lines: DataFrame) -> DataFrame:
     reason = (F.when(F.size(fields) != n,
                      F.concat(F.lit(f"expected {n} fields, found "), F.size(fields).cast("string")))
               .otherwise(first_bad))
-    return df.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+    return df.withColumn("reason", F.when(~line_is_valid(fields), reason)).withColumn(
+        "valid", line_is_valid(fields))
 
 
 def read_click_lines(lines: DataFrame) -> DataFrame:
