@@ -29,11 +29,18 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "clickcast",
-                  shuffle_partitions: int = 8, extra_conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
+                  shuffle_partitions: int | None = None, extra_conf: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings.
+
+    ``shuffle_partitions`` is left to the cluster's setting unless given. On
+    a large cluster it should be high (a few times the executor cores, so
+    each shuffle partition of the largest stage fits in memory); adaptive
+    execution then coalesces the small partitions of small stages.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
