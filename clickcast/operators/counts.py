@@ -1,7 +1,8 @@
 """Traffic counts and shares attached to every click.
 
 Each count is ``groupBy(keys).count()`` joined back to the clicks on the same
-keys (an aggregate-join). The aggregate is partially combined before its
+keys (an aggregate-join). Coarse counts are summed from finer counts instead
+of rescanning the clicks. The aggregate is partially combined before its
 shuffle, and the join is planned at run time: adaptive execution broadcasts
 the small aggregates of low-cardinality keys such as gender or day and
 shuffles the large ones, splitting a hot key's partition when it is skewed.
@@ -23,12 +24,56 @@ USER_ITEM_PAIRS = [(a, b) for a in USER_KEYS for b in ITEM_KEYS]
 DAY = "day_number"
 
 
+def count_sources(specs: list[tuple[str, list[str]]]) -> dict[str, str | None]:
+    """For each count, the finer count it is summed from, or None to count rows.
+
+    A count whose keys are a strict subset of another count's keys is the sum
+    of that count over the extra keys (clicks per user = clicks per (day,
+    user) summed over days). The finer count with the fewest keys is chosen,
+    so whole-log counts roll up from daily counts and daily key counts from
+    daily pair counts. Only the finest counts scan the clicks.
+    """
+    sources: dict[str, str | None] = {}
+    for name, keys in specs:
+        finer = [(len(other), i, other_name) for i, (other_name, other) in enumerate(specs)
+                 if set(keys) < set(other)]
+        sources[name] = min(finer)[2] if finer else None
+    return sources
+
+
+def count_tables(df: DataFrame, specs: list[tuple[str, list[str]]]) -> dict[str, DataFrame]:
+    """name -> (keys..., name): the number of rows of ``df`` per key value.
+
+    Counts are rolled up from finer counts where possible (see
+    :func:`count_sources`). A finer count used by several coarser ones is
+    the same plan in each, so its shuffle runs once and is reused. A null
+    key value forms its own group in the finer count, so the sums stay exact.
+    """
+    keys_of = dict(specs)
+    sources = count_sources(specs)
+    tables: dict[str, DataFrame] = {}
+
+    def table(name: str) -> DataFrame:
+        if name not in tables:
+            source = sources[name]
+            if source is None:
+                agg = df.groupBy(*keys_of[name]).agg(F.count(F.lit(1)).alias(name))
+            else:
+                agg = table(source).groupBy(*keys_of[name]).agg(F.sum(source).cast("bigint").alias(name))
+            tables[name] = agg
+        return tables[name]
+
+    for name, _ in specs:
+        table(name)
+    return tables
+
+
 def attach_counts(df: DataFrame, specs: list[tuple[str, list[str]]]) -> DataFrame:
     """Add one column per (name, keys): the number of rows sharing those keys."""
+    tables = count_tables(df, specs)
     out = df
     for name, keys in specs:
-        counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-        out = out.join(counts, keys, "left")
+        out = out.join(tables[name], keys, "left")
     return out
 
 

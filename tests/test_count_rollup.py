@@ -1,0 +1,32 @@
+"""Which counts scan the clicks and which are summed from finer counts."""
+
+from clickcast.operators import counts as C
+from clickcast.plans.counts import COUNT_TABLE_SPECS
+
+
+def test_only_daily_pair_counts_scan_the_clicks():
+    sources = C.count_sources(COUNT_TABLE_SPECS)
+    scanning = {name for name, source in sources.items() if source is None}
+    assert scanning == {name for name, _ in C.daily_pair_count_specs()}
+
+
+def test_whole_log_counts_roll_up_from_daily_counts():
+    sources = C.count_sources(COUNT_TABLE_SPECS)
+    assert sources["all_user_id_click_times"] == "be_curday_user_id_click"
+    assert sources["all_user_id_shop_id_click_times"] == "curday_user_id_click_shop_id_times"
+    assert sources["be_curday_all_click"] == "be_curday_user_id_click"
+
+
+def test_rolled_up_counts_equal_direct_counts(spark):
+    # Null keys form their own group in the finer count and must not leak into others.
+    rows = [(1, 10, None), (1, 10, 5), (1, 11, 5), (2, 10, 5), (2, None, 6), (2, None, 6)]
+    df = spark.createDataFrame(rows, "day int, a int, b int")
+    specs = [("ab", ["day", "a", "b"]), ("a", ["a"]), ("b", ["b"]), ("d", ["day"])]
+    tables = C.count_tables(df, specs)
+
+    def ordered(frame):
+        return sorted((tuple(r) for r in frame.collect()), key=lambda r: [(v is None, v or 0) for v in r])
+
+    for name, keys in specs:
+        direct = df.groupBy(*keys).count().withColumnRenamed("count", name)
+        assert ordered(tables[name]) == ordered(direct.select(*keys, name))
