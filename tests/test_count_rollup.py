@@ -21,7 +21,7 @@ def test_rolled_up_counts_equal_direct_counts(spark):
     # Null keys form their own group in the finer count and must not leak into others.
     rows = [(1, 10, None), (1, 10, 5), (1, 11, 5), (2, 10, 5), (2, None, 6), (2, None, 6)]
     df = spark.createDataFrame(rows, "day int, a int, b int")
-    specs = [("ab", ["day", "a", "b"]), ("a", ["a"]), ("b", ["b"]), ("d", ["day"])]
+    specs = [("n_ab", ["day", "a", "b"]), ("n_a", ["a"]), ("n_b", ["b"]), ("n_day", ["day"])]
     tables = C.count_tables(df, specs)
 
     def ordered(frame):
