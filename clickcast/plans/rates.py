@@ -77,6 +77,12 @@ def prior_days_max(spark: SparkSession, data_dir: str) -> DataFrame:
         "instance_id", "yesterday_max_item_sales_level")
 
 
+def shop_prior_days_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shop's maximum review-count level over all earlier days, 999 without one."""
+    return R.prior_days_max(inputs.enriched_log(spark, data_dir), "shop_id", "shop_review_num_level").select(
+        "instance_id", "yesterday_max_shop_review_num_level")
+
+
 HOURLY_RATE_KEYS = ["shop_id", "item_brand_id", "user_star_level", "user_gender_id", "user_occupation_id",
                     "item_id", "user_age_level", "item_collected_level", "item_pv_level", "item_price_level",
                     "item_sales_level"]

@@ -32,6 +32,11 @@ def time_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _features(spark, data_dir, [S.time_percentile()])
 
 
+def user_path_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average-rank time percentile within the user's clicks on the same category path."""
+    return _features(spark, data_dir, [S.path_percentile()])
+
+
 def daily_time_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five time percentiles within the click's day."""
     return _features(spark, data_dir, [S.daily_time_percentile()])
