@@ -68,11 +68,29 @@ def count_tables(df: DataFrame, specs: list[tuple[str, list[str]]]) -> dict[str,
     return tables
 
 
+# Entity ids from the most to the fewest distinct values in a click log. A
+# count keyed by one of them is too large to broadcast at scale.
+ENTITY_KEYS = ["user_id", "item_id", "shop_id", "item_brand_id", "item_city_id"]
+
+
+def join_order(spec: tuple[str, list[str]]) -> tuple:
+    """Sort key putting counts over the largest entities first."""
+    _, keys = spec
+    return tuple(-int(k in keys) for k in ENTITY_KEYS) + (-len(keys),)
+
+
 def attach_counts(df: DataFrame, specs: list[tuple[str, list[str]]]) -> DataFrame:
-    """Add one column per (name, keys): the number of rows sharing those keys."""
+    """Add one column per (name, keys): the number of rows sharing those keys.
+
+    Left joins are never reordered by the optimizer, and a join that
+    shuffles the clicks moves every count column attached so far. Counts
+    keyed by large entities, which are joined with a shuffle, are therefore
+    attached first, and the small, broadcast ones last. Callers select the
+    columns by name.
+    """
     tables = count_tables(df, specs)
     out = df
-    for name, keys in specs:
+    for name, keys in sorted(specs, key=join_order):
         out = out.join(tables[name], keys, "left")
     return out
 
