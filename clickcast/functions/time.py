@@ -69,8 +69,8 @@ def with_time_parts(df, ts_col: str = "context_timestamp", cfg: ClickLogConfig =
 def calendar_flags(df, cfg: ClickLogConfig = DEFAULT_CONFIG, weekend_days=(5, 6)):
     """Add is_eleven (click on the target day) and is_weekend.
 
-    ``weekend_days`` defaults to Saturday and Sunday; pass (0, 6) for the
-    Monday-and-Sunday choice of the original feature set.
+    ``weekend_days`` defaults to Saturday and Sunday. The calendar flag job
+    passes (0, 6): its weekend flag marks Monday and Sunday.
     """
     return df.withColumns({
         "is_eleven": (F.col("day") == cfg.target_day).cast("int"),

@@ -90,8 +90,8 @@ def holdout_hour_rate(df: DataFrame, key: str, cfg: ClickLogConfig = DEFAULT_CON
 
 # Bucketed rate with pseudo-counts ----------------------------------------------
 
-# Pseudo-counts added to the target day's 11 o'clock bucket: the clicks and
-# buys the original feature set adds there (519,888 clicks, 18,674 buys).
+# Fixed pseudo-counts of the bucket rate, added to the target day's bucket
+# that holds 11 o'clock: 519,888 clicks and 18,674 buys.
 BUCKET_PSEUDO_CLICKS = 519888
 BUCKET_PSEUDO_BUYS = 18674
 
