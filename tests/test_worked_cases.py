@@ -183,3 +183,11 @@ def test_long_ids_survive_repeated_separators(spark):
     row = read_click_lines(lines).first()
     assert row["instance_id"] == 9223372036854775001
     assert row["user_id"] == 7 and row["shop_score_description"] == 0.95
+
+
+def test_category_history_same_with_hot_users_salted(spark, odd_dir):
+    from clickcast.plans import inputs
+    log = inputs.log(spark, odd_dir)
+    plain = sorted(tuple(r) for r in S.category_history(log).collect())
+    salted = sorted(tuple(r) for r in S.category_history(log, hot_rows=1).collect())
+    assert plain == salted and plain
