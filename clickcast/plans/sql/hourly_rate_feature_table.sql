@@ -44,13 +44,12 @@ stack AS (
   UNION ALL
   SELECT instance_id, context_timestamp, item_id, shop_id, item_brand_id, user_star_level, user_gender_id, user_occupation_id, user_age_level, item_collected_level, item_pv_level, item_price_level, item_sales_level, CAST(NULL AS INTEGER) AS is_trade
   FROM score_b),
-d AS (
+b AS (
   SELECT * REPLACE (CAST(max(item_sales_level) OVER (PARTITION BY item_id, day) AS INTEGER) AS item_sales_level)
   FROM (SELECT *, CAST(day(make_timestamp((context_timestamp + 28800) * 1000000)) AS INTEGER) AS day,
                CAST(hour(make_timestamp((context_timestamp + 28800) * 1000000)) AS INTEGER) AS hour,
                coalesce(is_trade, 0) AS buy
         FROM stack)),
-b AS (SELECT * FROM d),
 h0 AS (SELECT day, shop_id, hour, count(*) AS c, sum(buy) AS bb FROM b GROUP BY day, shop_id, hour),
 m0 AS (SELECT day, shop_id, coalesce(sum(CASE WHEN hour < 12 THEN bb END), 0) AS bsum,
               coalesce(sum(CASE WHEN hour < 12 THEN c END), 0) AS csum FROM h0 GROUP BY day, shop_id),
