@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcast.llm import exact_dedup, packing, pieces, sharding, token_counts
+from clickcast.llm import exact_dedup, fingerprints, packing, pieces, quality, sharding, token_counts
 from clickcast.sources.tables import read_table
 
 
@@ -44,3 +44,19 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts and which one stays."""
     return exact_dedup.exact_groups(read_table(spark, data_dir, "documents"))
+
+
+def edited_document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every text and of an edited copy, and how alike they are."""
+    return fingerprints.edited_fingerprints(read_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every text, learned from three quarters of the labels."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+
+    def held_out(rows: DataFrame):
+        return F.crc32(rows["doc_id"].cast("string")) % 4 == 2
+    model = quality.learn(docs, labels.filter(~held_out(labels)))
+    return (docs.select("doc_id", held_out(docs).alias("held_out"), quality.quality_score(docs["text"], model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
