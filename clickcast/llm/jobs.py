@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcast.llm import exact_dedup, fingerprints, packing, pieces, quality, sharding, token_counts
+from clickcast.llm import (exact_dedup, fingerprints, line_dedup, ngram_join, packing, pieces, quality, sharding,
+                           token_counts)
 from clickcast.sources.tables import read_table
 
 
@@ -60,3 +61,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.learn(docs, labels.filter(~held_out(labels)))
     return (docs.select("doc_id", held_out(docs).alias("held_out"), quality.quality_score(docs["text"], model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents grouped by links of at least 90 % common three-word shingles."""
+    return ngram_join.similar_groups(read_table(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that an earlier one has already."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs)
