@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcast.llm import (exact_dedup, fingerprints, line_dedup, ngram_join, packing, pieces, quality, sharding,
-                           token_counts)
+from clickcast.llm import (exact_dedup, fingerprints, line_dedup, ngram_join, packing, pieces, quality, secret_scan,
+                           sharding, token_counts)
 from clickcast.sources.tables import read_table
 
 
@@ -72,3 +72,11 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """Every document's text without the lines that an earlier one has already."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_lines(docs)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every string that may be a secret: where it is, its digest and how likely it is one."""
+    found = secret_scan.scan(read_table(spark, data_dir, "documents"), path_col="source")
+    return found.select(F.col("doc").alias("doc_id"), "start", F.length("candidate").alias("length"), "times",
+                        F.sha2("candidate", 256).alias("candidate_sha256"), "secret_probability",
+                        (F.col("secret_probability") >= 0.5).alias("is_secret"))

@@ -126,7 +126,8 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     trusted = known.filter("_good = 1").orderBy(order, id_col).limit(sample).select(id_col)
 
     def vectors(rows: DataFrame) -> np.ndarray:
-        return np.array([r[0] for r in rows.select(text_features(text_col)).collect()])
+        found = rows.select(id_col, text_features(text_col)).collect()
+        return np.array([r[1] for r in sorted(found)])  # the same order, so the same model, in every run
     ids = docs.select(id_col).orderBy(order, id_col).limit(sample)
     texts = docs.select(id_col, text_col)
     positive, unlabelled = vectors(texts.join(trusted, id_col, "left_semi")), vectors(texts.join(ids, id_col, "left_semi"))
