@@ -1,54 +1,90 @@
-"""Connected groups of similar sets without comparing every pair of a group.
-
-A group of near copies has far more pairs than members. So the members of a
-candidate list are compared with one leader only, the smallest set. If A isn't
-similar to the leader and B is no smaller than it, A and B can only be similar
-if they share an element that the leader lacks: A differs from B in at least
-as much as from the leader otherwise. Such elements form the lists of the next
-round, until none has two members. Links within a group may stay implied, but
-none that joins two groups is lost. This holds for every Jaccard threshold.
+"""Connected groups of similar sets without comparing every pair of a large group.
+
+Sets that could be similar stand in common lists. Short lists give pairs. The
+members of a long one are compared with one leader only, the member that
+stands in the longest lists, which in a group of near copies is the one the
+others were copied from. If A isn't similar to the leader L, a similar B
+either shares an element with A that L lacks, or is smaller than L by at least
+as much as A differs from L beyond the threshold. (Without such an element, A
+and B differ by at least A's difference from L, less what B is smaller.) The
+first kind forms the lists of the next round, the second is paired by size.
+Links within a group may stay implied, but none that joins two groups is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickcast.llm.components import connected_components
 
+SHORT = 64
 
-def with_leaders(members: DataFrame, keys: list[str], condition: str = "true", also: list[str] = ()) -> DataFrame:
-    """The other members of every list with more than one, each with the list's smallest set.
 
-    ``members`` has ``keys``, id and n (the set's size), and maybe linked.
-    Adds leader, leader_n, members (how many the list has) and the leader's
-    values of the columns ``also``.
-    """
+def most_apart(n: Column, other: Column, percent: int) -> Column:
+    """In how many elements two similar sets of these sizes can differ."""
+    return F.floor((n + other) * (100 - percent) / (100.0 + percent) + 1e-9)
+
+
+def shared_lists(members: DataFrame, keys: list[str], condition: str = "true") -> DataFrame:
+    """Rows of ``members`` whose ``keys`` another id has too. A column linked, if any, can serve in ``condition``."""
     linked = F.min("linked") if "linked" in members.columns else F.lit(True)
-    lists = (members.groupBy(*keys)
-             .agg(F.min_by("id", "n").alias("leader"), F.min("n").alias("leader_n"), F.count("*").alias("members"),
-                  linked.alias("min_linked"), *[F.min_by(c, "n").alias(f"leader_{c}") for c in also])
-             .filter("members > 1").filter(condition).drop("min_linked"))
-    return members.join(lists, keys).filter("id != leader")
+    lists = members.groupBy(*keys).agg(F.min("id").alias("_a"), F.max("id").alias("_b"), linked.alias("all_linked"))
+    return members.join(lists.filter("_a != _b").filter(condition).select(*keys), keys)
 
 
-def linked_groups(pairs: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def short_pairs(rows: DataFrame, keys: list[str], percent: int) -> DataFrame:
+    """Pairs (id, leader) of each short list whose sizes, and places of the shared element, allow the similarity."""
+    place = F.col("at") if "at" in rows.columns else F.lit(0)
+    lists = rows.groupBy(*keys).agg(F.collect_set(F.struct("id", "n", place.alias("at"))).alias("all"))
+    lists = lists.select(F.array_sort("all").alias("all")).distinct()  # one passage gives many equal lists
+
+    def possible(a: Column, b: Column) -> Column:
+        unlike = F.abs(a["n"] - a["at"] - b["n"] + b["at"]) + F.abs(a["at"] - b["at"])
+        return (a["id"] < b["id"]) & (unlike <= most_apart(a["n"], b["n"], percent))
+    pairs = F.flatten(F.transform("all", lambda a: F.transform(
+        F.filter("all", lambda b: possible(a, b)), lambda b: F.struct(a["id"].alias("id"), b["id"].alias("leader")))))
+    return lists.select(F.explode(pairs).alias("pair")).select("pair.*").distinct()
+
+
+def linked_groups(rows: DataFrame, compare: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """(node, component) for every set that is similar to another one.
 
-    ``pairs`` has (group, id, leader) from ``with_leaders``. ``compare`` adds
-    n (size of id's set), linked (whether it is similar to the leader) and
-    more (the elements that the leader lacks).
+    ``rows`` has distinct (key, id, n) and maybe at, the place of the key in
+    the sorted set: similar sets share a key. ``compare`` takes (group, id,
+    leader) and adds n and leader_n (the sizes), common (elements in both) and
+    more (the elements of id that the leader lacks).
     """
-    edges = None
+    def judged(pairs: DataFrame) -> DataFrame:
+        union = F.col("n") + F.col("leader_n") - F.col("common")
+        return compare(pairs).withColumn("linked", F.col("common") * 100 >= union * percent)
+    rows = rows.withColumn("group", F.lit(0).cast("long")).checkpoint()
+    keys, pairs, edges = ["group", "key"], [], []
     while True:
-        compared = compare(pairs).checkpoint()
-        links = compared.filter("linked").select("id", "leader")
-        edges = links if edges is None else edges.union(links)
-        group = F.xxhash64("group", "leader").alias("group")
-        members = compared.select(group, "id", "n", "linked", F.explode("more").alias("gram"))
-        pairs = (with_leaders(members, ["group", "gram"], "NOT min_linked")
-                 .select("group", "id", "leader").distinct().checkpoint())
-        if not pairs.head(1):
-            return connected_components(edges, "id", "leader")
+        counts = rows.groupBy(*keys).agg(F.count("*").alias("members"))
+        counted = rows.join(counts, keys).checkpoint()
+        pairs.append(short_pairs(counted.filter(F.col("members") <= SHORT), keys, percent))
+        long = counted.filter(F.col("members") > SHORT)
+        if not long.head(1):
+            break
+        weight = F.least(F.sum("members"), F.lit((1 << 31) - 1))
+        weights = long.groupBy("group", "id").agg((F.shiftleft(weight, 32) + F.crc32(F.col("id").cast("string"))).alias("weight"))
+        leaders = long.join(weights, ["group", "id"]).groupBy(*keys).agg(F.max_by("id", "weight").alias("leader"))
+        led = long.join(leaders, keys).filter("id != leader").select("group", "id", "leader").distinct()
+        compared = judged(led).withColumn("group", F.xxhash64("group", "leader")).checkpoint()
+        edges.append(compared.filter("linked").select("id", "leader"))
+
+        beyond = F.col("n") + F.col("leader_n") - 2 * F.col("common") - most_apart(F.col("n"), F.col("leader_n"), percent)
+        sizes = F.sequence(F.ceil(F.col("n") * percent / 100.0 - 1e-9), F.col("leader_n") - beyond)
+        smaller = (compared.filter("NOT linked").filter(F.col("leader_n") - beyond >= F.col("n") * percent / 100.0)
+                   .select("group", "id", F.explode(sizes).alias("n")))
+        pairs.append(smaller.join(compared.select("group", "n", F.col("id").alias("leader")), ["group", "n"])
+                     .filter("id != leader").select(F.least("id", "leader").alias("id"), F.greatest("id", "leader").alias("leader")))
+        members = compared.select("group", "id", "n", "linked", F.explode("more").alias("key"))
+        rows = shared_lists(members, keys, "NOT all_linked").select("group", "key", "id", "n").checkpoint()
+    direct = reduce(DataFrame.union, pairs).distinct().select(F.lit(0).cast("long").alias("group"), "id", "leader")
+    edges.append(judged(direct).filter("linked").select("id", "leader"))
+    return connected_components(reduce(DataFrame.union, edges), "id", "leader")

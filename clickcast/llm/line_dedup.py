@@ -2,10 +2,9 @@
 
 A line is the set of its five-word shingles. Shingles are ordered by rarity,
 and two lines whose Jaccard similarity reaches the threshold share one of
-their rarest: that is the prefix filter. A shingle with only two lines is
-dropped if their lengths, or the places of the shingle in them, rule the
-similarity out. What is left is compared in full, and of each group of
-matching lines the first stays.
+their rarest: that is the prefix filter. Pairs whose lengths, or the places of the
+shared shingle in them, rule the similarity out are dropped. What is left is
+compared in full, and of each group of matching lines the first stays.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickcast.llm.grouping import linked_groups, with_leaders
+from clickcast.llm.grouping import linked_groups, shared_lists
 from clickcast.session import ensure_checkpoint_dir
 
 WORDS = 5
@@ -52,12 +51,8 @@ def rarity_ranks(lines: DataFrame) -> Column:
     return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<long>")
 
 
-def least_overlap(n: Column, other: Column, percent: int) -> Column:
-    return F.ceil((n + other) * percent / (100.0 + percent) - 1e-9)
-
-
 def prefixes(lines: DataFrame, percent: int) -> DataFrame:
-    """Rows (gram, id, n, at): each line's rarest shingles, as many as the threshold needs."""
+    """Rows (key, id, n, at): each line's rarest shingles, as many as the threshold needs."""
     ranks = rarity_ranks(lines)
     low = (1 << (64 - BUCKET_BITS)) - 1
 
@@ -67,26 +62,21 @@ def prefixes(lines: DataFrame, percent: int) -> DataFrame:
     grams = lines.select("id", F.sort_array(F.transform(shingles(), ranked)).alias("grams"))
     n = F.size("grams")
     first = F.slice("grams", F.lit(1), (n - F.ceil(n * percent / 100.0 - 1e-9) + 1).cast("int"))
-    return grams.select("id", n.cast("long").alias("n"), F.posexplode(first).alias("at", "gram"))
+    return grams.select("id", n.cast("long").alias("n"), F.posexplode(first).alias("at", "key"))
 
 
 def matching_lines(lines: DataFrame, percent: int) -> DataFrame:
     """(node, component) for the ids of lines that match a line with other words."""
-    lists = with_leaders(prefixes(lines, percent), ["gram"], also=["at"])
-    n, other = F.col("n"), F.col("leader_n")
-    most = F.least("at", "leader_at") + F.least(n - F.col("at"), other - F.col("leader_at"))
-    possible = (F.col("members") > 2) | ((other * 100 >= n * percent) & (most >= least_overlap(n, other, percent)))
-    pairs = (lists.filter(possible).select(F.lit(0).cast("long").alias("group"), "id", "leader").distinct().checkpoint())
-    involved = pairs.select("id").union(pairs.select("leader")).distinct()
-    known = lines.join(involved, "id").dropDuplicates(["id"]).select("id", shingles().alias("grams")).checkpoint()
-
-    def compare(candidates: DataFrame) -> DataFrame:
-        both = candidates.join(known, "id").join(known.select(F.col("id").alias("leader"), F.col("grams").alias("others")), "leader")
-        common = F.size(F.array_intersect("grams", "others"))
-        union = F.size("grams") + F.size("others") - common
-        return both.select("group", "id", "leader", F.size("grams").alias("n"), (common * 100 >= union * percent).alias("linked"),
-                           F.array_except("grams", "others").alias("more"))
-    return linked_groups(pairs, compare)
+    rows = shared_lists(prefixes(lines, percent), ["key"]).distinct().checkpoint()
+    known = (lines.join(rows.select("id").distinct(), "id").dropDuplicates(["id"])
+             .select("id", shingles().alias("grams")).checkpoint())
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        others = known.select(F.col("id").alias("leader"), F.col("grams").alias("others"))
+        return pairs.join(known, "id").join(others, "leader").select(
+            "group", "id", "leader", F.size("grams").cast("long").alias("n"), F.size("others").cast("long").alias("leader_n"),
+            F.size(F.array_intersect("grams", "others")).alias("common"), F.array_except("grams", "others").alias("more"))
+    return linked_groups(rows, compare, percent)
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

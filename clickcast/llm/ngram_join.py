@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickcast.llm.grouping import linked_groups, with_leaders
+from clickcast.llm.grouping import linked_groups, shared_lists
 from clickcast.session import ensure_checkpoint_dir
 
 U64 = np.uint64
@@ -140,25 +140,20 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
                 sizes = [len(f) for f in found]
                 yield pd.DataFrame({"key": np.concatenate(found), "id": part["id"].to_numpy().repeat(sizes),
                                     "n": np.array([len(g) for g in grams]).repeat(sizes)})
-    members = texts.mapInPandas(keys, "key long, id long, n long")
     first = same.select("id", "same")
-    leaders = with_leaders(members, ["key"])
-    pairs = (leaders.select("id", "leader").distinct().join(first, "id")
-             .join(first.select(F.col("id").alias("leader"), F.col("same").alias("leader_same")), "leader")
-             .select(F.lit(0).cast("long").alias("group"), F.col("same").alias("id"), F.col("leader_same").alias("leader"))
-             .filter("id != leader").distinct())
-    pairs = pairs.checkpoint()
-    involved = pairs.select("id").union(pairs.select("leader")).distinct()
-    known = texts.join(involved, "id").dropDuplicates(["id"]).checkpoint()
-    found = linked_groups(pairs, lambda candidates: compare(candidates, known, words, percent))
+    members = texts.mapInPandas(keys, "key long, id long, n long")
+    rows = (shared_lists(members, ["key"]).join(first.filter("id = same").select("id").distinct(), "id")
+            .select("key", "id", "n").distinct().checkpoint())
+    known = texts.join(rows.select("id").distinct(), "id").dropDuplicates(["id"]).checkpoint()
+    found = linked_groups(rows, lambda pairs: compare(pairs, known, words), percent)
     return (sets.select("id", "n").join(first.distinct(), "id", "left")
             .join(found.withColumnRenamed("node", "same"), "same", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
                     F.coalesce("component", "same", "id").alias("component_id")))
 
 
-def compare(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """``pairs`` with the size n of id's set, whether it links to the leader, and the n-grams the leader lacks."""
+def compare(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """``pairs`` with the sizes of both sets, how much they have in common and what the leader lacks."""
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             known: dict[int, np.ndarray] = {}
@@ -166,11 +161,10 @@ def compare(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
             for group, doc, leader, text, other in batch.itertuples(index=False, name=None):
                 a = ngram_set(text, words)
                 b = known[leader] if leader in known else known.setdefault(leader, ngram_set(other, words))
-                common = overlap(a, b)
-                linked = 100 * common >= percent * (len(a) + len(b) - common)
-                rows.append((group, doc, leader, len(a), linked, np.setdiff1d(a, b, assume_unique=True).view(np.int64)))
-            yield pd.DataFrame(rows, columns=["group", "id", "leader", "n", "linked", "more"])
+                more = np.setdiff1d(a, b, assume_unique=True).view(np.int64)
+                rows.append((group, doc, leader, len(a), len(b), overlap(a, b), more))
+            yield pd.DataFrame(rows, columns=["group", "id", "leader", "n", "leader_n", "common", "more"])
     return (pairs.join(texts, "id")
             .join(texts.select(F.col("id").alias("leader"), F.col("text").alias("other")), "leader")
             .select("group", "id", "leader", "text", "other")
-            .mapInPandas(counted, "group long, id long, leader long, n long, linked boolean, more array<long>"))
+            .mapInPandas(counted, "group long, id long, leader long, n long, leader_n long, common long, more array<long>"))

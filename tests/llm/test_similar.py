@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from clickcast.llm import components, ngram_join
+from clickcast.llm import components, grouping, ngram_join
 
 
 def made_up_copies(seed=4):
@@ -46,8 +46,9 @@ def brute_force(rows, words, percent):
     return {d: (len(sets[d]), top(d)) for d in sets}
 
 
-@pytest.mark.parametrize(("words", "percent", "seed"), [(3, 90, 4), (5, 80, 5)])
-def test_groups_equal_brute_force(spark, words, percent, seed):
+@pytest.mark.parametrize(("words", "percent", "seed", "short"), [(3, 90, 4, 12), (5, 80, 5, 2), (3, 80, 6, 2), (3, 90, 7, 2)])
+def test_groups_equal_brute_force(spark, monkeypatch, words, percent, seed, short):
+    monkeypatch.setattr(grouping, "SHORT", short)  # more lists go through a leader
     rows = made_up_copies(seed)
     docs = spark.createDataFrame(rows, "doc_id long, text string, n long")
     out = ngram_join.similar_groups(docs, words, percent).collect()
