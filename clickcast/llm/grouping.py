@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from clickcast.llm.components import connected_components
 
-SHORT = 64
+SHORT = 32
 
 
 def most_apart(n: Column, other: Column, percent: int) -> Column:
