@@ -1,4 +1,4 @@
-"""The digamma function, as a Spark column expression and for NumPy arrays.
+"""The digamma and trigamma functions as Spark column expressions.
 
 For x > 0 the recurrence psi(x) = psi(x + 6) - sum_{j<6} 1 / (x + j) moves
 the argument to where the asymptotic series
@@ -10,26 +10,12 @@ is accurate to well below 1e-12.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SHIFT = 6
 
 
-def digamma_np(x: np.ndarray) -> np.ndarray:
-    x = np.asarray(x, dtype=np.float64)
-    shift = np.zeros_like(x)
-    for j in range(SHIFT):
-        shift += 1.0 / (x + j)
-    y = x + SHIFT
-    inv = 1.0 / y
-    inv2 = inv * inv
-    series = (np.log(y) - 0.5 * inv
-              - inv2 * (1.0 / 12 - inv2 * (1.0 / 120 - inv2 * (1.0 / 252 - inv2 * (1.0 / 240 - inv2 / 132)))))
-    return series - shift
-
-
 def digamma_col(x: Column) -> Column:
     shift = None
     for j in range(SHIFT):
@@ -44,20 +30,6 @@ def digamma_col(x: Column) -> Column:
     return F.log(y) - F.lit(0.5) / y - inv2 * tail - shift
 
 
-def trigamma_np(x: np.ndarray) -> np.ndarray:
-    """psi'(x) for x > 0, by the same shift and the asymptotic series
-    1/y + 1/(2y^2) + 1/(6y^3) - 1/(30y^5) + 1/(42y^7) - 1/(30y^9)."""
-    x = np.asarray(x, dtype=np.float64)
-    shift = np.zeros_like(x)
-    for j in range(SHIFT):
-        shift += 1.0 / ((x + j) * (x + j))
-    y = x + SHIFT
-    inv = 1.0 / y
-    inv2 = inv * inv
-    series = inv + 0.5 * inv2 + inv * inv2 * (1.0 / 6 - inv2 * (1.0 / 30 - inv2 * (1.0 / 42 - inv2 / 30)))
-    return series + shift
-
-
 def trigamma_col(x: Column) -> Column:
     shift = None
     for j in range(SHIFT):

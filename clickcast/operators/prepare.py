@@ -66,27 +66,19 @@ def period_filter(df: DataFrame, days=None, hour_cutoff: int | None = None,
     return df.filter(cond)
 
 
-def seeded_positions(df: DataFrame, seed: int, key: str = "instance_id",
-                     rows_per_bucket: int = 1 << 20) -> DataFrame:
+def seeded_positions(df: DataFrame, seed: int, key: str = "instance_id", bits: int = 14) -> DataFrame:
     """(key, position): a reproducible permutation 1..n of the distinct keys.
 
     Each key gets a 64-bit hash of (seed, key); positions follow that hash,
     ties broken by the key, so they depend on neither input order nor
-    partitioning. The hash range is cut into equal buckets of about
-    ``rows_per_bucket`` keys; bucket sizes give each bucket's offset, and the
+    partitioning. The hash range is cut into 2^``bits`` equal
+    buckets; bucket sizes give each bucket's offset, and the
     position is the offset plus the row number inside the bucket, so no step
     sorts all keys in one task.
     """
     keys = df.select(key).distinct().withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
-    n = keys.count()
-    bits = 0
-    while (1 << bits) * rows_per_bucket < n and bits < 20:
-        bits += 1
     # Arithmetic shift keeps the top bits; adding 2^(bits-1) makes buckets 0..2^bits-1.
-    if bits == 0:
-        keys = keys.withColumn("_bucket", F.lit(0))
-    else:
-        keys = keys.withColumn("_bucket", (F.shiftright(F.col("_h"), 64 - bits) + F.lit(1 << (bits - 1))).cast("int"))
+    keys = keys.withColumn("_bucket", (F.shiftright(F.col("_h"), 64 - bits) + F.lit(1 << (bits - 1))).cast("int"))
     sizes = keys.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select("_bucket", (F.sum("_size").over(Window.orderBy("_bucket")) - F.col("_size"))
                            .alias("_offset"))

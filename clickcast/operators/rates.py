@@ -218,12 +218,6 @@ class PriorFit:
     converged: bool
 
 
-# Histograms with at most this many distinct (clicks, buys) pairs are fitted
-# in memory on the driver; larger ones are fitted with one Spark aggregation
-# per iteration.
-HISTOGRAM_DRIVER_LIMIT = 200_000
-
-
 def click_buy_histogram(df: DataFrame, key: str) -> DataFrame:
     """Number of keys per (clicks, buys) pair over labelled rows."""
     per_key = (df.filter(F.col("is_trade").isNotNull())
@@ -231,36 +225,8 @@ def click_buy_histogram(df: DataFrame, key: str) -> DataFrame:
     return per_key.groupBy("clicks", "buys").agg(F.count(F.lit(1)).alias("keys"))
 
 
-def _rising_sums(x: float, counts: np.ndarray, power: int) -> np.ndarray:
-    """sum_{j<n} 1 / (x + j)^power for each whole n in ``counts``, exactly.
-
-    For power 1 this is psi(x + n) - psi(x), for power 2 psi'(x) - psi'(x + n).
-    """
-    top = int(counts.max()) if counts.size else 0
-    terms = 1.0 / np.power(x + np.arange(top, dtype=np.float64), power)
-    prefix = np.concatenate(([0.0], np.cumsum(terms)))
-    return prefix[counts.astype(np.int64)]
-
-
-def _moments_np(clicks, buys, w):
-    """Gradient parts and Hessian parts of the beta-binomial log-likelihood.
-
-    Counts are whole numbers, so every digamma and trigamma difference is an
-    exact finite sum, taken from one prefix sum per parameter.
-    """
-    misses = clicks - buys
-
-    def at(al, be):
-        return (float(np.sum(w * _rising_sums(al, buys, 1))),
-                float(np.sum(w * _rising_sums(be, misses, 1))),
-                float(np.sum(w * _rising_sums(al + be, clicks, 1))),
-                -float(np.sum(w * _rising_sums(al, buys, 2))),
-                -float(np.sum(w * _rising_sums(be, misses, 2))),
-                -float(np.sum(w * _rising_sums(al + be, clicks, 2))))
-    return at
-
-
-def _moments_spark(hist: DataFrame):
+def _moments(hist: DataFrame):
+    """Gradient and Hessian parts of the beta-binomial log-likelihood, summed by Spark."""
     def at(al, be):
         k, c, b = F.col("keys"), F.col("clicks"), F.col("buys")
         row = hist.agg(
@@ -291,8 +257,7 @@ def _next_point(alpha: float, beta: float, m) -> tuple[float, float]:
 
 
 def fit_beta_prior(df: DataFrame, key: str, start=(1.0, 1.0), max_iter: int = 1000,
-                   tol: float = 1e-10, driver_limit: int = HISTOGRAM_DRIVER_LIMIT,
-                   diverged_at: float = 1e12) -> PriorFit:
+                   tol: float = 1e-9, diverged_at: float = 1e12) -> PriorFit:
     """Maximum-likelihood Beta(alpha, beta) prior of per-key conversion.
 
     The log is reduced to a histogram of (clicks, buys) pairs weighted by how
@@ -300,22 +265,16 @@ def fit_beta_prior(df: DataFrame, key: str, start=(1.0, 1.0), max_iter: int = 10
     search starts at ``start`` and takes Newton steps on the beta-binomial
     log-likelihood (digamma and trigamma sums), falling back to Minka's
     fixed point where Newton is not safe; it stops when both parameters move
-    by less than ``tol``. A small histogram is iterated on the driver; a
-    larger one is summed by Spark at every step.
+    by less than ``tol`` of their size. Spark sums over the histogram at every step, so
+    nothing on the driver grows with the log.
     """
     hist = click_buy_histogram(df, key).persist()
     try:
-        n_pairs = hist.count()
         items = int(hist.agg(F.sum("keys")).first()[0] or 0)
         alpha, beta = start
-        if n_pairs == 0:
+        if items == 0:
             return PriorFit(alpha, beta, 0, 0, False)
-        if n_pairs <= driver_limit:
-            pdf = hist.toPandas()
-            moments = _moments_np(pdf["clicks"].to_numpy(np.float64), pdf["buys"].to_numpy(np.float64),
-                                  pdf["keys"].to_numpy(np.float64))
-        else:
-            moments = _moments_spark(hist)
+        moments = _moments(hist)
         converged = False
         iterations = 0
         for iterations in range(1, max_iter + 1):
@@ -326,7 +285,7 @@ def fit_beta_prior(df: DataFrame, key: str, start=(1.0, 1.0), max_iter: int = 10
             if not (np.isfinite(new_alpha) and np.isfinite(new_beta)) or new_alpha <= 0 or new_beta <= 0:
                 alpha, beta = new_alpha, new_beta
                 break
-            done = abs(new_alpha - alpha) < tol and abs(new_beta - beta) < tol
+            done = abs(new_alpha - alpha) < tol * max(1.0, alpha) and abs(new_beta - beta) < tol * max(1.0, beta)
             alpha, beta = new_alpha, new_beta
             if done:
                 converged = True

@@ -388,36 +388,19 @@ def sequence_features(log: DataFrame, families: list[Family],
 
 # Category history -------------------------------------------------------------
 
-# A user with more click seconds than this is spread over salt buckets when
-# their seconds are paired with their categories.
-HOT_USER_SECONDS = 200_000
-SALT_BUCKETS = 64
-
-
-def salted_pair_join(many: DataFrame, few: DataFrame, key: str, spread: str,
-                     hot_rows: int = HOT_USER_SECONDS, buckets: int = SALT_BUCKETS) -> DataFrame:
-    """Inner join of ``many`` and ``few`` on ``key``, with hot keys split.
-
-    A key holding more than ``hot_rows`` rows of ``many`` would put all its
-    pairs in one task. Its rows of ``many`` get a salt from a hash of
-    ``spread``, and its rows of ``few`` are repeated once per salt, so the
-    key's pairs are built in ``buckets`` tasks. Other keys keep salt 0. The
-    hot keys number at most rows / ``hot_rows``, a bound that holds
-    whatever the data, so their list is broadcast.
+def user_second_categories(seconds: DataFrame, user_cats: DataFrame) -> DataFrame:
+    """Each user's click seconds paired with every category of that user.
+
+    The pairs are built by user and day: the user's categories are repeated
+    for each of their days, so a very active user's pairs are spread over as
+    many tasks as there are days.
     """
-    hot = (many.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-           .filter(F.col("_rows") > hot_rows).select(key, F.lit(True).alias("_hot")))
-    salted_many = (many.join(F.broadcast(hot), key, "left")
-                   .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(spread)), F.lit(buckets)))
-                               .otherwise(F.lit(0)).cast("int"))
-                   .drop("_hot"))
-    salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_few = (few.join(F.broadcast(hot), key, "left")
-                  .withColumn("_salt", F.explode(salts)).drop("_hot"))
-    return salted_many.join(salted_few, [key, "_salt"]).drop("_salt")
-
-
-def category_history(log: DataFrame, hot_rows: int = HOT_USER_SECONDS) -> DataFrame:
+    seconds = seconds.withColumn("_day", F.floor(F.col(T) / 86400))
+    by_day = seconds.select("user_id", "_day").distinct().join(user_cats, "user_id")
+    return seconds.join(by_day, ["user_id", "_day"]).drop("_day")
+
+
+def category_history(log: DataFrame) -> DataFrame:
     """Per (click, category): the user's strictly earlier and later clicks in that category.
 
     A click's categories are the path elements after the root. For every
@@ -427,19 +410,17 @@ def category_history(log: DataFrame, hot_rows: int = HOT_USER_SECONDS) -> DataFr
 
     Clicks are reduced to (user, category, second) counts; the user's click
     seconds are paired with the categories of that same user (the size of
-    the output itself, with a very active user's seconds spread over salt
-    buckets), and one running sum per (user, category) gives the counts.
+    the output itself, spread by day), and one running sum per (user, category) gives the counts.
     """
     base = log.select("instance_id", "user_id", F.col("context_timestamp").alias(T), "item_category_list")
-    cats = F.slice(F.split(F.col("item_category_list"), ";"), 2, 1 << 20)
+    cats = F.filter(F.split(F.col("item_category_list"), ";"), lambda _, i: i > 0)
     events = (base.select("user_id", T, F.explode(F.array_distinct(cats)).alias("category"))
               .withColumn("category_id", F.col("category").try_cast("bigint"))
               .filter(F.col("category_id").isNotNull())
               .groupBy("user_id", "category_id", T).agg(F.count(F.lit(1)).alias("hits")))
     user_cats = events.select("user_id", "category_id").distinct()
     seconds = base.select("user_id", T).distinct()
-    queries = salted_pair_join(seconds, user_cats, "user_id", T, hot_rows).withColumn(
-        "hits", F.lit(0).cast("bigint"))
+    queries = user_second_categories(seconds, user_cats).withColumn("hits", F.lit(0).cast("bigint"))
     both = events.unionByName(queries).groupBy("user_id", "category_id", T).agg(F.sum("hits").alias("hits"))
     w = Window.partitionBy("user_id", "category_id").orderBy(T)
     counted = both.withColumns({

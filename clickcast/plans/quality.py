@@ -99,9 +99,14 @@ def daily_key_counts(day_rows: DataFrame, keys=MERGE_KEYS) -> DataFrame:
                  F.sum(F.coalesce(F.col("is_trade"), F.lit(0))).cast("bigint").alias("buys")))
 
 
-def merge_day(log: DataFrame, day_number: int, table_path: str) -> None:
-    """Recount one local date and replace that date's partition of the stored table."""
-    counts = daily_key_counts(log.filter(F.col("day_number") == day_number))
+def merge_day(log: DataFrame, day_number: int, table_path: str, cfg: ClickLogConfig = DEFAULT_CONFIG) -> None:
+    """Recount one local date and replace that date's partition of the stored table.
+
+    The date is also given as a range of timestamps, by which the scan skips
+    files and row groups of other days.
+    """
+    start = day_number * 86400 - cfg.utc_offset_seconds
+    counts = daily_key_counts(log.filter(F.col("context_timestamp").between(start, start + 86399)))
     spark = log.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -123,7 +128,7 @@ def read_daily_counts(spark: SparkSession, table_path: str) -> DataFrame:
 
 def daily_count_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily per-key counts merged into a stored table one day at a time."""
-    log = inputs.enriched_log(spark, data_dir).select("day_number", "day", "is_trade", *MERGE_KEYS)
+    log = inputs.enriched_log(spark, data_dir).select("context_timestamp", "day_number", "day", "is_trade", *MERGE_KEYS)
     table = fresh_folder(spark, "daily-counts")
     for day in log_days(log):
         merge_day(log, day, table)

@@ -106,10 +106,3 @@ def hourly_rate_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     stack = materialize(spark, repaired_stack(spark, data_dir).select(
         "instance_id", "day_number", "day", "hour", "is_trade", *HOURLY_RATE_KEYS), "hourly-rate-input")
     return materialize(spark, hourly_rate_features(stack), "hourly-rate-features")
-
-
-def hourly_rate_feature_table_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly rate features without storing them (for callers that store the result)."""
-    from clickcast.plans.profiles import repaired_stack
-    return hourly_rate_features(repaired_stack(spark, data_dir))
-

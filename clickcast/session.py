@@ -9,7 +9,6 @@ the setting is absent.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -81,12 +80,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
-
-
-def strip_scheme(path: str) -> str:
-    """Local path of a ``file:`` URI, for the few places that need one."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)

@@ -48,20 +48,15 @@ def read_fold_store(spark: SparkSession, path: str, fold: int | None = None) ->
 PREDICTION_COLUMNS = ["instance_id", "predicted_score"]
 
 
-def write_predictions(requested: DataFrame, scores: DataFrame, path: str, single_file: bool = False) -> str:
+def write_predictions(requested: DataFrame, scores: DataFrame, path: str) -> str:
     """Left-join scores onto the requested ids and write them space-separated with a header.
 
     The join and the write run in parallel: every task writes its own headed
-    part file, and the reader skips each file's header. ``single_file`` moves
-    all rows to one writer task for a one-file delivery; that task then
-    holds the whole score set, so use it only for score sets of known small
-    size.
+    part file, and the reader skips each file's header.
     """
     out = (requested.select("instance_id").distinct()
            .join(scores.select(*PREDICTION_COLUMNS), "instance_id", "left")
            .select(*PREDICTION_COLUMNS))
-    if single_file:
-        out = out.repartition(1)
     (out.write.mode("overwrite").option("header", True).option("sep", " ")
      .option("nullValue", "").csv(path))
     return path

@@ -55,11 +55,12 @@ def read_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_clicks(clicks: DataFrame) -> DataFrame:
     """Keep one row per instance_id.
 
-    Rows that share an instance_id are whole-row copies, so deduplicating on
-    the key alone equals a whole-row distinct but hashes only one column. When
-    callers select a few columns first, only those columns are shuffled.
+    Rows that share an instance_id are whole-row copies, so time and label add
+    nothing to the key. With them in it, filters on either run before the
+    rows are deduplicated and reach the scan. Only the columns that a query
+    selects are shuffled.
     """
-    return clicks.dropDuplicates(["instance_id"])
+    return clicks.dropDuplicates(["instance_id", "context_timestamp", LABEL])
 
 
 def click_log(spark: SparkSession, data_dir: str) -> DataFrame:

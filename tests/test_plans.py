@@ -72,4 +72,4 @@ def test_period_filter_prunes_columns(spark, sf_dir):
 
 def test_scoring_rows_filter_reaches_scan(spark, sf_dir):
     plan = physical_plan(rates.scoring_pair_rate(spark, sf_dir))
-    assert "PushedFilters: [" in plan
+    assert "IsNull(is_trade)" in plan

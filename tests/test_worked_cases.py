@@ -185,9 +185,14 @@ def test_long_ids_survive_repeated_separators(spark):
     assert row["user_id"] == 7 and row["shop_score_description"] == 0.95
 
 
-def test_category_history_same_with_hot_users_salted(spark, odd_dir):
-    from clickcast.plans import inputs
-    log = inputs.log(spark, odd_dir)
-    plain = sorted(tuple(r) for r in S.category_history(log).collect())
-    salted = sorted(tuple(r) for r in S.category_history(log, hot_rows=1).collect())
-    assert plain == salted and plain
+def test_category_history_of_one_very_busy_user(spark):
+    # Made-up clicks of one user over three days, several in the same second.
+    rows = [(i, 1, 1535644800 + 5000 * (i // 3), f"0;{i % 4};{i % 3 + 10}") for i in range(150)]
+    log = spark.createDataFrame(rows, "instance_id long, user_id long, context_timestamp long, item_category_list string")
+    want = []
+    for i, _, t, _ in rows:
+        for category in [0, 1, 2, 3, 10, 11, 12]:
+            times = [r[2] for r in rows if str(category) in r[3].split(";")[1:]]
+            counts = sum(x < t for x in times), sum(x > t for x in times)
+            want += [(i, category, *counts)] if any(counts) else []
+    assert sorted(tuple(r) for r in S.category_history(log).collect()) == sorted(want)
