@@ -62,14 +62,15 @@ def linked_groups(rows: DataFrame, compare: Callable[[DataFrame], DataFrame], pe
         union = F.col("n") + F.col("leader_n") - F.col("common")
         return compare(pairs).withColumn("linked", F.col("common") * 100 >= union * percent)
     rows = rows.withColumn("group", F.lit(0).cast("long")).checkpoint()
-    keys, pairs, edges = ["group", "key"], [], []
+    keys, pairs, edges, short = ["group", "key"], [], [], SHORT
     while True:
         counts = rows.groupBy(*keys).agg(F.count("*").alias("members"))
         counted = rows.join(counts, keys).checkpoint()
-        pairs.append(short_pairs(counted.filter(F.col("members") <= SHORT), keys, percent))
-        long = counted.filter(F.col("members") > SHORT)
+        pairs.append(short_pairs(counted.filter(F.col("members") <= short), keys, percent))
+        long = counted.filter(F.col("members") > short)
         if not long.head(1):
             break
+        short *= 2  # what remains is less alike, and the rounds grow with the logarithm of the longest list only
         weight = F.least(F.sum("members"), F.lit((1 << 31) - 1))
         weights = long.groupBy("group", "id").agg((F.shiftleft(weight, 32) + F.crc32(F.col("id").cast("string"))).alias("weight"))
         leaders = long.join(weights, ["group", "id"]).groupBy(*keys).agg(F.max_by("id", "weight").alias("leader"))
