@@ -20,9 +20,9 @@ BUCKET_BITS = 14
 
 
 def line_words(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Lines of at least five words: doc, line_no (from 0), words and id, a hash of the words."""
+    """Lines of at least five words: doc, line_no (from 0), line, words and id, a hash of the words."""
     lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
-    words = lines.select("doc", "line_no", F.split(F.trim("line"), " ").alias("words"))
+    words = lines.select("doc", "line_no", "line", F.split(F.trim("line"), " ").alias("words"))
     return words.filter(F.size("words") >= WORDS).withColumn("id", F.xxhash64("words"))
 
 
@@ -68,8 +68,8 @@ def prefixes(lines: DataFrame, percent: int) -> DataFrame:
 def matching_lines(lines: DataFrame, percent: int) -> DataFrame:
     """(node, component) for the ids of lines that match a line with other words."""
     rows = shared_lists(prefixes(lines, percent), ["key"]).distinct().checkpoint()
-    known = (lines.join(rows.select("id").distinct(), "id").dropDuplicates(["id"])
-             .select("id", shingles().alias("grams")).checkpoint())
+    known = (lines.select("id", "line").join(rows.select("id").distinct(), "id").dropDuplicates(["id"])
+             .select("id", F.split(F.trim("line"), " ").alias("words")).select("id", shingles().alias("grams")).checkpoint())
 
     def compare(pairs: DataFrame) -> DataFrame:
         others = known.select(F.col("id").alias("leader"), F.col("grams").alias("others"))
