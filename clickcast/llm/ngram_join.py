@@ -70,13 +70,17 @@ def ngram_set(text: str | None, words: int) -> np.ndarray:
 
 
 @cache
-def bands(percent: int) -> list[tuple[int, int, int]]:
-    """Ranges of set sizes (first, last) and the fragments for pairs whose smaller set is in one."""
+def bands(percent: int) -> list[tuple[int, int, int, int]]:
+    """Ranges of set sizes (first, last) for pairs whose smaller set is in one, with fragments and spare.
+
+    Such a pair differs in fewer fragments than there are, by more than ``spare``.
+    """
     out, first = [], 1
     while first < 1 << 40:
         last = max(first, first * 3 // 2)
         apart = (last + last * 100 // percent) * (100 - percent) // (100 + percent)
-        out.append((first, last, apart + 1))
+        spare = apart // 10 + 1
+        out.append((first, last, apart + 1 + spare, spare))
         first = last + 1
     return out
 
@@ -84,21 +88,25 @@ def bands(percent: int) -> list[tuple[int, int, int]]:
 def fragment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """Keys of a set's fragments: similar sets share at least one.
 
-    A fragment that is empty in both sets says nothing; for it the sets share
-    one of their first n-grams, which give keys of their own.
+    A fragment that is empty in both sets says nothing. Where a set has more
+    of those than are spare, its first n-grams serve as keys too: if both sets
+    have too many, they share one of these.
     """
-    n, keys = len(grams), []
-    for number, (first, last, parts) in enumerate(bands(percent)):
+    n, keys, sparse = len(grams), [], False
+    least = -(-n * percent // 100)
+    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(mix(grams ^ STEP))])
+    for number, (first, last, parts, spare) in enumerate(bands(percent)):
         if first > n:
             break
-        if last < -(-n * percent // 100):
+        if last < least:
             continue
         at = np.searchsorted(((grams >> U64(32)) * U64(parts)) >> U64(32), np.arange(parts + 1))
-        sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(mix(grams ^ STEP))])
         place = mix(np.arange(parts, dtype=np.uint64) + U64(number << 40))
         full = at[1:] > at[:-1]
         keys.append(mix(sums[at[1:]] - sums[at[:-1]] + place)[full])
-        keys += [mix(grams[:parts] + p * STEP) for p in place[~full]]
+        sparse |= parts - np.count_nonzero(full) > spare
+    if sparse:
+        keys.append(mix(grams[:n - least + 1]))
     return np.concatenate(keys) if keys else np.zeros(0, dtype=np.uint64)
 
 

@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from clickcast.llm import components, grouping, ngram_join
@@ -63,6 +64,24 @@ def test_empty_table_and_repeated_rows(spark):
     assert [r.component_id for r in out] == [1, 1, 1]
 
 
+def test_similar_sets_share_a_fragment_key_and_keys_stay_few():
+    rng = np.random.default_rng(3)
+    similar = 0
+    for case in range(3000):
+        percent = (80, 90)[case % 2]
+        a = np.unique(rng.integers(0, 1 << 63, size=rng.integers(1, (8, 60, 900)[case % 3]), dtype=np.uint64) << np.uint64(1))
+        changed = rng.integers(0, len(a) // 4 + 1)
+        new = rng.integers(0, 1 << 63, size=rng.integers(0, changed + 1), dtype=np.uint64) << np.uint64(1)
+        b = np.unique(np.concatenate([rng.permutation(a)[changed - len(new):], new]))
+        common = len(np.intersect1d(a, b))
+        if common * 100 >= (len(a) + len(b) - common) * percent:
+            similar += 1
+            keys = ngram_join.fragment_keys(a, percent)
+            assert len(keys) <= len(a) + 2
+            assert len(np.intersect1d(keys, ngram_join.fragment_keys(b, percent)))
+    assert similar > 1000
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 100), (201, 200)], "a long, b long")
     found = {r.node: r.component for r in components.connected_components(links).collect()}
