@@ -36,14 +36,13 @@ def shingles() -> Column:
 
 
 def rarity_ranks(lines: DataFrame) -> Column:
-    """Array that ranks the values of a hash's upper bits by how many shingles have them, fewest first.
+    """Array that ranks the values of a hash's upper bits by how many lines' shingles have them, fewest first.
 
     Its size is fixed, so it can stand in the query whatever the corpus. A
     very frequent shingle lifts its bucket and so comes late in the order.
     """
-    rows = lines.select("words", F.posexplode("words").alias("at", "_")).filter(F.col("at") <= F.size("words") - WORDS)
-    bucket = F.shiftrightunsigned(shingle(F.col("at")), 64 - BUCKET_BITS).cast("int")
-    counts = dict(rows.groupBy(bucket.alias("bucket")).count().collect())
+    buckets = F.transform(shingles(), lambda h: F.shiftrightunsigned(h, 64 - BUCKET_BITS).cast("int"))
+    counts = dict(lines.select(F.explode(buckets).alias("bucket")).groupBy("bucket").count().collect())
     order = sorted(range(1 << BUCKET_BITS), key=lambda b: (counts.get(b, 0), b))
     ranks = [0] * len(order)
     for rank, b in enumerate(order):
