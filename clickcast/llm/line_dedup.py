@@ -19,11 +19,15 @@ WORDS = 5
 BUCKET_BITS = 14
 
 
-def line_words(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Lines of at least five words: doc, line_no (from 0), line, words and id, a hash of the words."""
+def long_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Lines of at least five words: doc, line_no (from 0), line without outer spaces, and id, its hash."""
     lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
-    words = lines.select("doc", "line_no", "line", F.split(F.trim("line"), " ").alias("words"))
-    return words.filter(F.size("words") >= WORDS).withColumn("id", F.xxhash64("words"))
+    lines = lines.select("doc", "line_no", F.trim("line").alias("line"))
+    return lines.filter(F.substring_index("line", " ", WORDS - 1) != F.col("line")).withColumn("id", F.xxhash64("line"))
+
+
+def split_words(lines: DataFrame) -> DataFrame:
+    return lines.select("id", F.split("line", " ").alias("words"))
 
 
 def shingle(at: Column) -> Column:
@@ -35,14 +39,15 @@ def shingles() -> Column:
     return F.array_distinct(F.transform(F.sequence(F.lit(0), F.size("words") - WORDS), shingle))
 
 
-def rarity_ranks(lines: DataFrame) -> Column:
-    """Array that ranks the values of a hash's upper bits by how many lines' shingles have them, fewest first.
+def rarity_ranks(words: DataFrame) -> Column:
+    """Array that ranks the values of a hash's upper bits by how many shingles have them, fewest first.
 
     Its size is fixed, so it can stand in the query whatever the corpus. A
     very frequent shingle lifts its bucket and so comes late in the order.
     """
-    buckets = F.transform(shingles(), lambda h: F.shiftrightunsigned(h, 64 - BUCKET_BITS).cast("int"))
-    counts = dict(lines.select(F.explode(buckets).alias("bucket")).groupBy("bucket").count().collect())
+    places = words.select("words", F.explode(F.sequence(F.lit(0), F.size("words") - WORDS)).alias("at"))
+    bucket = F.shiftrightunsigned(shingle(F.col("at")), 64 - BUCKET_BITS).cast("int")
+    counts = dict(places.groupBy(bucket.alias("bucket")).count().collect())
     order = sorted(range(1 << BUCKET_BITS), key=lambda b: (counts.get(b, 0), b))
     ranks = [0] * len(order)
     for rank, b in enumerate(order):
@@ -52,23 +57,25 @@ def rarity_ranks(lines: DataFrame) -> Column:
 
 def prefixes(lines: DataFrame, percent: int) -> DataFrame:
     """Rows (key, id, n, at): each line's rarest shingles, as many as the threshold needs."""
-    ranks = rarity_ranks(lines)
+    words = split_words(lines)
+    ranks = rarity_ranks(words)
     low = (1 << (64 - BUCKET_BITS)) - 1
 
     def ranked(h: Column) -> Column:
         rank = F.get(ranks, F.shiftrightunsigned(h, 64 - BUCKET_BITS).cast("int"))
         return F.shiftleft(rank, 64 - BUCKET_BITS).bitwiseOR(h.bitwiseAND(low))
-    grams = lines.select("id", F.sort_array(F.transform(shingles(), ranked)).alias("grams"))
+    grams = words.select("id", F.sort_array(F.transform(shingles(), ranked)).alias("grams"))
     n = F.size("grams")
     first = F.slice("grams", F.lit(1), (n - F.ceil(n * percent / 100.0 - 1e-9) + 1).cast("int"))
-    return grams.select("id", n.cast("long").alias("n"), F.posexplode(first).alias("at", "key"))
+    rarest = grams.select("id", n.cast("long").alias("n"), first.alias("rarest")).checkpoint()  # it is read twice
+    return rarest.select("id", "n", F.posexplode("rarest").alias("at", "key"))
 
 
 def matching_lines(lines: DataFrame, percent: int) -> DataFrame:
     """(node, component) for the ids of lines that match a line with other words."""
     rows = shared_lists(prefixes(lines, percent), ["key"]).distinct().checkpoint()
-    known = (lines.select("id", "line").join(rows.select("id").distinct(), "id").dropDuplicates(["id"])
-             .select("id", F.split(F.trim("line"), " ").alias("words")).select("id", shingles().alias("grams")).checkpoint())
+    texts = lines.select("id", "line").join(rows.select("id").distinct(), "id").dropDuplicates(["id"])
+    known = split_words(texts).select("id", shingles().alias("grams")).checkpoint()
 
     def compare(pairs: DataFrame) -> DataFrame:
         others = known.select(F.col("id").alias("leader"), F.col("grams").alias("others"))
@@ -87,7 +94,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     and empty texts, are left alone.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    lines = line_words(docs, id_col, text_col)
+    lines = long_lines(docs, id_col, text_col)
     found = matching_lines(lines, percent)
     places = (lines.select("doc", "line_no", "id").join(found, F.col("id") == F.col("node"), "left")
               .select("doc", "line_no", F.coalesce("component", "id").alias("same")).checkpoint())
