@@ -254,12 +254,13 @@ DAILY_POSITION_SUFFIX = {"user": "", "item": "_item_id", "path": "_kind_item",
                          "brand": "_brand_item", "shop": "_shop_item"}
 
 
-def daily_position() -> Family:
+def daily_position(groups: dict[str, str] = DAILY_POSITION_SUFFIX) -> Family:
+    """Positions from the start and end of the day; ``groups`` gives each group's column suffix."""
     outputs: dict[str, Column] = {}
-    for tag, suffix in DAILY_POSITION_SUFFIX.items():
+    for tag, suffix in groups.items():
         outputs[f"before_click{suffix}"] = truncated_before(tag, "day")
         outputs[f"after_click{suffix}"] = truncated_after(tag, "day")
-    return Family({t: SecondRequest(daily=True) for t in DAILY_POSITION_SUFFIX}, outputs)
+    return Family({t: SecondRequest(daily=True) for t in groups}, outputs)
 
 
 def lifetime_position() -> Family:
@@ -301,14 +302,15 @@ GUARDED_GAP_GROUPS = {
 }
 
 
-def guarded_gap() -> Family:
+def guarded_gap(groups: dict[str, tuple[str, str | None]] = GUARDED_GAP_GROUPS) -> Family:
+    """Gaps to the adjacent clicks that day, zeroed where the guard is not 1."""
     outputs: dict[str, Column] = {}
-    for tag, (infix, guard) in GUARDED_GAP_GROUPS.items():
+    for tag, (infix, guard) in groups.items():
         pre, back = guarded_gaps(tag, c("user", guard) if guard else None)
         outputs[f"pre{infix}_click_time"] = pre
         outputs[f"back{infix}_click_time"] = back
-    reqs = {t: SecondRequest(daily=True) for t in GUARDED_GAP_GROUPS}
-    reqs["user"].same_second_distinct = True
+    reqs = {t: SecondRequest(daily=True) for t in groups}
+    reqs.setdefault("user", SecondRequest()).same_second_distinct = True
     return Family(reqs, outputs)
 
 
@@ -322,12 +324,13 @@ CENTRED_GROUPS = {
 }
 
 
-def centred_count(seconds: int = 900) -> Family:
+def centred_count(seconds: int = 900,
+                  groups: dict[str, tuple[str | None, str]] = CENTRED_GROUPS) -> Family:
     """Clicks in [t - s, t) and (t, t + s], and their sum plus a same-second distinct count."""
     outputs: dict[str, Column] = {}
     reqs: dict[str, SecondRequest] = {}
     minutes = seconds // 60
-    for tag, (prefix, addend) in CENTRED_GROUPS.items():
+    for tag, (prefix, addend) in groups.items():
         reqs[tag] = SecondRequest(ranges={"centred_before": (-seconds, -1), "centred_after": (1, seconds)})
         before = c(tag, "rng_centred_before").cast("bigint")
         after = c(tag, "rng_centred_after").cast("bigint")
@@ -337,7 +340,7 @@ def centred_count(seconds: int = 900) -> Family:
         else:
             names = (f"{prefix}before_times", f"{prefix}after_times", f"{prefix}sliding_click_times")
         outputs.update(dict(zip(names, (before, after, total))))
-    reqs["user"].same_second_distinct = True
+    reqs.setdefault("user", SecondRequest()).same_second_distinct = True
     return Family(reqs, outputs)
 
 

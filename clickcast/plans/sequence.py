@@ -72,6 +72,13 @@ def centred_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return _features(spark, data_dir, [S.centred_count()])
 
 
+def first_category_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user's positions, gaps and 15-minute counts within the click's first category."""
+    return _features(spark, data_dir, [S.daily_position({"cat1": "_kind_item"}),
+                                       S.guarded_gap({"cat1": ("_category", "distinct_paths")}),
+                                       S.centred_count(900, {"cat1": ("first_category_15_", "distinct_paths")})])
+
+
 def trailing_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks in the preceding one and three hours."""
     return _features(spark, data_dir, [S.trailing_count()])
