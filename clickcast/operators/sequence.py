@@ -83,8 +83,8 @@ def second_table(base: DataFrame, tag: str, req: SecondRequest,
     aggs = [F.count(F.lit(1)).alias("p"),
             F.min("instance_id").alias("first_id"),
             F.max("instance_id").alias("last_id")]
-    if req.same_second_distinct:
-        aggs += [F.countDistinct(c).alias(name) for name, c in SAME_SECOND_DISTINCT.items()]
+    if req.same_second_distinct:  # sets of one second are small, and don't copy each row per count as countDistinct does
+        aggs += [F.size(F.collect_set(c)).cast("bigint").alias(name) for name, c in SAME_SECOND_DISTINCT.items()]
     agg = (base.groupBy(*keys, T).agg(*aggs)
            .withColumn("day_number", local_day_number(F.col(T), cfg)))
 
