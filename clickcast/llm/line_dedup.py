@@ -1,6 +1,7 @@
 """Remove lines that repeat or nearly repeat others, across all documents.
 
-A line is the set of its five-word shingles. Shingles are ordered by rarity,
+A line is the set of its five-word shingles; one of fewer words is a single
+shingle and matches equal lines only. Shingles are ordered by rarity,
 and two lines whose Jaccard similarity reaches the threshold share one of
 their rarest: that is the prefix filter. Pairs whose lengths, or the places of the
 shared shingle in them, rule the similarity out are dropped. What is left is
@@ -19,11 +20,22 @@ WORDS = 5
 BUCKET_BITS = 14
 
 
-def long_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Lines of at least five words: doc, line_no (from 0), line without outer spaces, and id, its hash."""
-    lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
+def filled_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Lines that aren't blank: doc, line_no (from 0), line without outer spaces, and id, its hash.
+
+    Tabs and other white characters count as spaces.
+    """
+    text = F.col(text_col)
+    for white in "\t\v\f\r":
+        text = F.replace(text, F.lit(white), F.lit(" "))
+    lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
     lines = lines.select("doc", "line_no", F.trim("line").alias("line"))
-    return lines.filter(F.substring_index("line", " ", WORDS - 1) != F.col("line")).withColumn("id", F.xxhash64("line"))
+    return lines.filter("line != ''").withColumn("id", F.xxhash64("line"))
+
+
+def long_lines(lines: DataFrame) -> DataFrame:
+    """Those of at least five words, which can match lines with other words."""
+    return lines.filter(F.substring_index("line", " ", WORDS - 1) != F.col("line"))
 
 
 def split_words(lines: DataFrame) -> DataFrame:
@@ -90,12 +102,12 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
 
     Lines match when they have equal words or a similarity of at least
     ``percent`` / 100, directly or through other lines. The first of a group,
-    by id and line number, stays. Lines of fewer than five words, and so null
-    and empty texts, are left alone.
+    by id and line number, stays. Blank lines, and so null and empty texts,
+    are left alone.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    lines = long_lines(docs, id_col, text_col)
-    found = matching_lines(lines, percent)
+    lines = filled_lines(docs, id_col, text_col)
+    found = matching_lines(long_lines(lines), percent)
     places = (lines.select("doc", "line_no", "id").join(found, F.col("id") == F.col("node"), "left")
               .select("doc", "line_no", F.coalesce("component", "id").alias("same")).checkpoint())
     firsts = (places.groupBy("same").agg(F.min(F.struct("doc", "line_no")).alias("first"), F.count("*").alias("lines"))
@@ -108,7 +120,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc
     """``docs`` with repeated lines cut from the text, and removed_lines, how many were.
 
     Every row and column stays; see ``repeated_lines`` for what counts as a
-    repeat. A text all of whose lines are repeats becomes empty.
+    repeat. Of a text all of whose lines are repeats only blank lines are left.
     """
     removed = repeated_lines(docs, percent, id_col, text_col).withColumnRenamed("doc", id_col)
     rest = F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("removed", i))

@@ -28,8 +28,8 @@ def brute_force(docs, percent):
     for doc, text, _ in docs:
         for no, line in enumerate((text or "").split("\n")):
             w = line.split(" ")
-            if len(w) >= 5:
-                sets[doc, no] = {tuple(w[i:i + 5]) for i in range(len(w) - 4)}
+            if line:
+                sets[doc, no] = {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))}
     component = {k: k for k in sets}
 
     def top(k):
@@ -57,3 +57,9 @@ def test_removed_lines_equal_brute_force(spark):
 
 def test_empty_table(spark):
     assert line_dedup.remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_short_lines_match_equal_ones_whatever_parts_their_words(spark):
+    rows = [(1, "Contents\n\na\tb\tc\td\te\tf\n没有空格的一行文字"), (2, "contents\n\n Contents\r\na b c d e f"), (3, "没有空格的一行文字\n\nContents page")]
+    out = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.removed_lines) for r in out} == {1: (rows[0][1], 0), 2: ("contents\n", 2), 3: ("\nContents page", 1)}
