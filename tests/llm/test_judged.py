@@ -98,6 +98,13 @@ def test_edited_fingerprints(spark):
     assert out[30].edited_sha256 == hashlib.sha256(b"a b c d e f x").hexdigest()
 
 
+def test_exact_copies_leave_nothing_after_line_removal(spark):
+    text = "A title\n\n\tthe first line has seven words here\n \t\nThe end"
+    rows = [(1, text), (2, text), (3, "\n\t"), (4, None), (5, "The end\nof another")]
+    kept = corpus_pipeline.without_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r.doc_id: r.text for r in kept.collect()} == {1: text, 3: "\n\t", 4: None, 5: "of another"}
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs, tmp_path):
     table = docs.select("doc_id", "text", "lang", "source", "n_chars")
     table.write.parquet(str(tmp_path / "documents.parquet"))
