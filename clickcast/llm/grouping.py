@@ -4,10 +4,9 @@ Sets that could be similar stand in common lists. Short lists give pairs. The
 members of a long one are compared with one leader only, the member that
 stands in the longest lists, which in a group of near copies is the one the
 others were copied from. If A isn't similar to the leader L, a similar B
-either shares an element with A that L lacks, or is smaller than L by at least
-as much as A differs from L beyond the threshold. (Without such an element, A
-and B differ by at least A's difference from L, less what B is smaller.) The
-first kind forms the lists of the next round, the second is paired by size.
+either shares an element with A that L lacks, or has at most the elements in
+common with A that L has too, which bounds B's size. The first kind forms the
+lists of the next round, the second is paired by size.
 Links within a group may stay implied, but none that joins two groups is lost.
 """
 
@@ -78,10 +77,10 @@ def linked_groups(rows: DataFrame, compare: Callable[[DataFrame], DataFrame], pe
         compared = judged(led).withColumn("group", F.xxhash64("group", "leader")).checkpoint()
         edges.append(compared.filter("linked").select("id", "leader"))
 
-        beyond = F.col("n") + F.col("leader_n") - 2 * F.col("common") - most_apart(F.col("n"), F.col("leader_n"), percent)
-        sizes = F.sequence(F.ceil(F.col("n") * percent / 100.0 - 1e-9), F.col("leader_n") - beyond)
-        smaller = (compared.filter("NOT linked").filter(F.col("leader_n") - beyond >= F.col("n") * percent / 100.0)
-                   .select("group", "id", F.explode(sizes).alias("n")))
+        least = F.ceil(F.col("n") * percent / 100.0 - 1e-9)
+        most = F.floor(F.col("common") * (100 + percent) / float(percent) + 1e-9) - F.col("n")
+        smaller = (compared.filter("NOT linked").filter(most >= least)
+                   .select("group", "id", F.explode(F.sequence(least, most)).alias("n")))
         pairs.append(smaller.join(compared.select("group", "n", F.col("id").alias("leader")), ["group", "n"])
                      .filter("id != leader").select(F.least("id", "leader").alias("id"), F.greatest("id", "leader").alias("leader")))
         members = compared.select("group", "id", "n", "linked", F.explode("more").alias("key"))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from clickcast.llm import components, grouping, ngram_join
+from clickcast.session import ensure_checkpoint_dir
 
 
 def made_up_copies(seed=4):
@@ -57,6 +58,29 @@ def test_groups_equal_brute_force(spark, monkeypatch, words, percent, seed, shor
     assert len(out) == len(rows)
 
 
+def compared_sets(spark, sets, pairs_seen):
+    """A ``compare`` for ``linked_groups`` over plain sets that also notes how many pairs it gets."""
+    known = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "id long, a array<long>")
+
+    def compare(pairs):
+        pairs_seen.append(pairs.count())
+        return pairs.join(known, "id").join(known.selectExpr("id AS leader", "a AS b"), "leader").selectExpr(
+            "group", "id", "leader", "CAST(size(a) AS long) AS n", "CAST(size(b) AS long) AS leader_n",
+            "size(array_intersect(a, b)) AS common", "array_except(a, b) AS more")
+    return compare
+
+
+def test_sets_with_little_of_a_large_leader_are_not_paired(spark):
+    sets = {0: set(range(200))} | {i: {0, 1} | {1000 * i + k for k in range(8)} for i in range(1, 101)}
+    sets[101] = sets[7] | {5}
+    rows = [(key, i, len(s)) for i, s in sets.items() for key in s if sum(key in x for x in sets.values()) > 1]
+    seen = []
+    ensure_checkpoint_dir(spark)
+    found = grouping.linked_groups(spark.createDataFrame(rows, "key long, id long, n long"), compared_sets(spark, sets, seen), 80)
+    assert {r.node: r.component for r in found.collect()} == {7: 7, 101: 7}
+    assert sum(seen) < 500
+
+
 def test_empty_table_and_repeated_rows(spark):
     schema = "doc_id long, text string"
     assert ngram_join.similar_groups(spark.createDataFrame([], schema)).count() == 0
