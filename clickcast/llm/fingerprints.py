@@ -1,11 +1,13 @@
 """Document fingerprints by consistent weighted sampling.
 
 A document is a set of five-word shingles weighted by how often they occur. A
-shingle and its weight draw a rank from gamma variables that its hash alone
-seeds, such that two documents agree on the lowest rank with the probability
-of their generalised Jaccard similarity (sum of the smaller weights over sum
-of the larger). Shingles are dealt over ``BINS`` by hash and each bin keeps
-its lowest rank, so every shingle is ranked once and not once per sample.
+shingle that occurs w times stands for w numbered terms of weight one, so two
+documents share the smaller of its weights in terms, and the Jaccard
+similarity of the terms is the documents' generalised Jaccard similarity (sum
+of the smaller weights over sum of the larger). Terms are dealt over ``BINS``
+by hash and each bin keeps its lowest: two documents agree on it with the
+probability of that similarity, and every term is hashed once and not once per
+sample.
 """
 
 from __future__ import annotations
@@ -19,29 +21,6 @@ BINS = 64
 WORDS = 5
 
 
-def uniforms(term: Column, seed: int) -> list[Column]:
-    """Two numbers between 0 and 1 that the hash of ``term`` decides."""
-    h = F.xxhash64(F.lit(seed), term)
-    return [(part + 0.5) / float(1 << 32) for part in (F.shiftrightunsigned(h, 32), h.bitwiseAND((1 << 32) - 1))]
-
-
-def sample_rank(term: Column, weight: Column) -> Column:
-    """Rank of a weighted term and what identifies the sample, as one long.
-
-    With r and c from Gamma(2, 1) and b uniform, the weight is rounded down to
-    a step t = floor(ln w / r + b) and its rank is ln c - r (t - b) - r. The
-    upper 40 bits hold the rank and the lower 23 a hash of term and step.
-    """
-    u1, u2 = uniforms(term, 1)
-    u3, u4 = uniforms(term, 2)
-    b = uniforms(term, 3)[0]
-    r = -F.log(u1 * u2)
-    step = F.floor(F.log(weight) / r + b)
-    rank = F.log(-F.log(u3 * u4)) - r * (step - b) - r
-    high = ((F.least(F.greatest(rank, F.lit(-63.0)), F.lit(63.0)) + 64) * float(1 << 33)).cast("long")
-    return F.shiftleft(high, 23).bitwiseOR(F.xxhash64(step, term).bitwiseAND((1 << 23) - 1))
-
-
 def fingerprint_codes(texts: DataFrame, keys: list[str], text_col: str = "text") -> DataFrame:
     """One row per distinct ``keys`` with ``codes``: the sorted samples of its text.
 
@@ -55,8 +34,9 @@ def fingerprint_codes(texts: DataFrame, keys: list[str], text_col: str = "text")
             .filter(F.col("_at") <= F.greatest(F.size("_words") - WORDS, F.lit(0))))
     shingle = F.xxhash64(*[F.get("_words", F.col("_at") + i) for i in range(WORDS)])
     weighted = rows.select(*keys, shingle.alias("_term")).groupBy(*keys, "_term").agg(F.count("*").alias("_weight"))
-    samples = (weighted.withColumn("_bin", F.pmod("_term", F.lit(BINS)))
-               .groupBy(*keys, "_bin").agg(F.min(sample_rank(F.col("_term"), F.col("_weight"))).alias("_least")))
+    terms = weighted.select(*keys, "_term", F.explode(F.sequence(F.lit(1), F.col("_weight"))).alias("_number"))
+    samples = (terms.select(*keys, F.xxhash64("_term", "_number").alias("_hash"))
+               .groupBy(*keys, F.pmod(F.shiftrightunsigned("_hash", 32), F.lit(BINS)).alias("_bin")).agg(F.min("_hash").alias("_least")))
     code = (F.shiftleft("_bin", 16) + F.col("_least").bitwiseAND((1 << 16) - 1)).cast("int")
     return samples.groupBy(*keys).agg(F.sort_array(F.collect_list(code)).alias("codes"))
 

@@ -88,6 +88,21 @@ def test_fingerprints_estimate_generalised_jaccard(spark):
     assert abs(errors.mean()) < 0.03 and np.abs(errors).max() < 0.3
 
 
+def test_fingerprints_weigh_passages_repeated_hundreds_of_times(spark):
+    rng = random.Random(4)
+    rows, want = [], []
+    for i in range(40):
+        passage, shared = sentence(rng, 6), sentence(rng, 150)
+        a, b = (" ".join([shared] + [passage] * rng.choice([0, 100, 200, 400])) for _ in range(2))
+        rows += [(i, 0, a), (i, 1, b)]
+        want.append(generalised_jaccard(a, b))
+    codes = fingerprints.fingerprint_codes(spark.createDataFrame(rows, "id long, version int, text string"), ["id", "version"])
+    both = codes.groupBy("id").pivot("version", [0, 1]).agg(F.first("codes"))
+    got = {r.id: r.near for r in both.select("id", fingerprints.likeness(F.col("0"), F.col("1")).alias("near")).collect()}
+    errors = np.array([got[i] - w for i, w in enumerate(want)])
+    assert abs(errors.mean()) < 0.03 and np.abs(errors).max() < 0.3
+
+
 def test_edited_fingerprints(spark):
     rows = [(5, "a b c d e f g h"), (9, None), (11, ""), (30, "a b c d e f g h"), (31, "x")]
     out = {r.doc_id: r for r in fingerprints.edited_fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
