@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from clickcast.llm.components import connected_components
 
 SHORT = 32
+BLOCK = 1024  # members that one row holds
 
 
 def most_apart(n: Column, other: Column, percent: int) -> Column:
@@ -40,15 +41,28 @@ def short_pairs(rows: DataFrame, keys: list[str], percent: int) -> DataFrame:
     place = F.col("at") if "at" in rows.columns else F.lit(0)
     lists = rows.groupBy(*keys).agg(F.collect_set(F.struct("id", "n", place.alias("at"))).alias("all"))
     lists = lists.select(F.array_sort("all").alias("all")).distinct()  # one passage gives many equal lists
-
-    def possible(a: Column, b: Column) -> Column:
-        unlike = F.abs(a["n"] - a["at"] - b["n"] + b["at"]) + F.abs(a["at"] - b["at"])
-        return (a["id"] < b["id"]) & (unlike <= most_apart(a["n"], b["n"], percent))
     pairs = F.flatten(F.transform("all", lambda a: F.transform(
-        F.filter("all", lambda b: possible(a, b)), lambda b: F.struct(a["id"].alias("id"), b["id"].alias("leader")))))
+        F.filter("all", lambda b: possible(a, b, percent)), lambda b: F.struct(a["id"].alias("id"), b["id"].alias("leader")))))
     return lists.select(F.explode(pairs).alias("pair")).select("pair.*").distinct()
 
 
+def possible(a: Column, b: Column, percent: int) -> Column:
+    unlike = F.abs(a["n"] - a["at"] - b["n"] + b["at"]) + F.abs(a["at"] - b["at"])
+    return (a["id"] < b["id"]) & (unlike <= most_apart(a["n"], b["n"], percent))
+
+
+def block_pairs(rows: DataFrame, keys: list[str], percent: int) -> DataFrame:
+    """The same as ``short_pairs`` for lists too long for one row: each member meets blocks of the others."""
+    place = F.col("at") if "at" in rows.columns else F.lit(0)
+    count = F.ceil(F.col("members") / BLOCK)
+    rows = rows.select(*keys, count.alias("blocks"), F.struct("id", "n", place.alias("at")).alias("one"))
+    blocks = (rows.withColumn("block", F.pmod(F.xxhash64("one.id"), "blocks")).groupBy(*keys, "block")
+              .agg(F.collect_set("one").alias("others")))
+    met = rows.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).join(blocks, [*keys, "block"])
+    others = F.filter("others", lambda b: possible(F.col("one"), b, percent))
+    return met.select(F.col("one.id").alias("id"), F.explode(others["id"]).alias("leader")).distinct()
+
+
 def linked_groups(rows: DataFrame, compare: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """(node, component) for every set that is similar to another one.
 
@@ -65,7 +79,9 @@ def linked_groups(rows: DataFrame, compare: Callable[[DataFrame], DataFrame], pe
     while True:
         counts = rows.groupBy(*keys).agg(F.count("*").alias("members"))
         counted = rows.join(counts, keys).checkpoint()
-        pairs.append(short_pairs(counted.filter(F.col("members") <= short), keys, percent))
+        pairs.append(short_pairs(counted.filter(F.col("members") <= min(short, BLOCK)), keys, percent))
+        if short > BLOCK:
+            pairs.append(block_pairs(counted.filter((F.col("members") > BLOCK) & (F.col("members") <= short)), keys, percent))
         long = counted.filter(F.col("members") > short)
         if not long.head(1):
             break

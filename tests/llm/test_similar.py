@@ -81,6 +81,25 @@ def test_sets_with_little_of_a_large_leader_are_not_paired(spark):
     assert sum(seen) < 500
 
 
+def test_long_lists_are_paired_in_blocks(spark, monkeypatch):
+    rng = random.Random(5)
+    sets = {i: set(rng.sample(range(14), 7)) for i in range(60)}
+    in_one_row, pair = [], grouping.short_pairs
+
+    def noted(rows, keys, percent):
+        in_one_row.append(rows.agg({"members": "max"}).first()[0] or 0)
+        return pair(rows, keys, percent)
+    monkeypatch.setattr(grouping, "SHORT", 16)
+    monkeypatch.setattr(grouping, "BLOCK", 5)
+    monkeypatch.setattr(grouping, "short_pairs", noted)
+    ensure_checkpoint_dir(spark)
+    rows = spark.createDataFrame([(key, i, len(s)) for i, s in sets.items() for key in s], "key long, id long, n long")
+    found = {r.node: r.component for r in grouping.linked_groups(rows, compared_sets(spark, sets, []), 75).collect()}
+    alike = {(a, b) for a in sets for b in sets if a != b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    assert max(in_one_row) <= 5
+    assert set(found) == {a for a, _ in alike} and all(found[a] == found[b] for a, b in alike)
+
+
 def test_empty_table_and_repeated_rows(spark):
     schema = "doc_id long, text string"
     assert ngram_join.similar_groups(spark.createDataFrame([], schema)).count() == 0
