@@ -1,10 +1,11 @@
 """Find secrets in documents and tell them from strings that only look like some.
 
-Candidates are long unbroken strings with a digit. A random forest judges each
-by its length, its changes between kinds of characters, how much of it common
-words cover, the path it stands in and the words around it. It learns from
-findings with known labels; where nobody has reviewed any, formats that leave
-no doubt give them.
+Candidates are long unbroken strings with a digit, and whatever follows a name
+like password or token. A random forest judges each by its length, its changes
+between kinds of characters, how much of it common words cover, the path it
+stands in and the words around it. It learns from findings with known labels;
+where nobody has reviewed any, formats that leave no doubt give them, with a
+few examples of short values and of words that only follow such a name.
 """
 
 from __future__ import annotations
@@ -25,28 +26,55 @@ AROUND = 40
 DICTIONARY = 400
 LABELLED = 20_000
 
-NAMED = r"(?i)(passw(or)?d|pwd|secret|token|api.?key|credential|auth)\W{0,4}$"
+NAME = r"""(?i:passw(?:or)?d|pwd|secret|token|api.?key|credential|auth)(?:\s-\s|\*\*|[\s:=>"'`|(\]\\]){1,12}+"""
+QUOTED = r"""(?<=")[^\s,;.:)\]}"][^"\n]*(?=")|(?<=')[^\s,;.:)\]}'][^'\n]*(?=')|(?<=>)[^\s<]+(?=<)"""
+NAMED_VALUE = rf"""{NAME}(?=({QUOTED}|\S*[^\s"'`,;.:)\]}}>|\\]))"""  # the value may hold the next name
+NAMED = f"{NAME}$"
+ASSIGNED = r"""[:=>][\s"'`*(\\]*$"""
+WORD = r"^[A-Za-z]?[a-z]+$|^[A-Z]+$"
+DISTINCT = r"^(?=.*[0-9]).{8}|^.{16}"
 EXAMPLE = r"(?i)\b(example|sample|dummy|placeholder|test|fixture)"
 ISSUED = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36,}$|^xox[abpr]-[A-Za-z0-9-]{20,}$|^sk_live_[A-Za-z0-9]{16,}$"
 HARMLESS = r"^[0-9.+/-]+$|^([A-Za-z0-9-]+\.)+[A-Za-z]{2,}$|^[a-z]+([-_/.][a-z0-9]+)+$"
-FEATURES = ["length", "runs", "digits", "capitals", "covered", "separators", "path_test", "after_sign", "named", "example"]
+FEATURES = ["length", "runs", "digits", "capitals", "covered", "separators", "path_test", "after_sign", "named", "assigned", "word", "example"]
+#: Made-up values and words with what stands before them, and whether they are secrets.
+EXAMPLES = [
+    (before, candidate, float(label)) for label, cases in (
+        (1, [("password=", "Winter1987"), ("password: ", "tr0ub4dor"), ("pwd=", "x7!kQ"), ('secret = "', "b!ue@Ho#se$"), ("passwd ", "9fR$w2@p"),
+             ('api_key = "', "QmWnEbRvTcYxUz"), ("token=", "HGTRPLMQWZXKVBND"), ("api key: ", "qzjwxkvbplmtrhgd"), ("password='", "Ka#te!lo@mi"),
+             ("credential: ", "83920175"), ("auth=", "Zu9-kk_Pw3"), ("token ", "k3J9x0Qw7Lp2")]),
+        (0, [("the token ", "is"), ("a secret ", "garden"), ("your password ", "must"), ("Password ", "Reset"), ("the secret ", "of"),
+             ("each token ", "represents"), ("token: ", "str"), ("password = ", "None"), ("password: ", "required"), ("auth ", "module"),
+             ("SECRET ", "SERVICE"), ("a credential ", "store"), ("password = ", "getpass()"), ("auth=", "self.auth"), ("secret (", "and")]))
+    for before, candidate in cases]
 
 
 def findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = None) -> DataFrame:
-    """One row per document and distinct candidate: doc, candidate, start (from 0), times, before, after, path.
+    """One row per document and distinct candidate: doc, candidate, start (from 0), times, before, after, path, leads.
 
-    start and the text around it are those of the first occurrence.
+    start and the text around it are those of the first occurrence. leads are
+    the names, with their signs, that the candidate follows, or one empty
+    string if it is a candidate wherever it stands.
     """
     path = F.col(path_col).cast("string") if path_col else F.lit("")
-    held = docs.filter(F.col(text_col).rlike(CANDIDATE)).select(
+
+    def matches(pattern: str, group: int) -> Column:
+        return F.regexp_extract_all(text_col, F.lit(pattern), F.lit(group))
+    held = docs.filter(F.col(text_col).rlike(CANDIDATE) | F.col(text_col).rlike(NAMED_VALUE)).select(
         F.col(id_col).alias("doc"), F.col(text_col).alias("text"), F.coalesce(path, F.lit("")).alias("path"),
-        F.regexp_extract_all(text_col, F.lit(CANDIDATE), F.lit(0)).alias("all"))
-    rows = held.select("doc", "text", "path", "all", F.explode(F.array_distinct("all")).alias("candidate"))
-    start = F.instr(F.col("text"), F.col("candidate"))
-    return rows.select("doc", "candidate", "path", (start - 1).alias("start"),
-                       F.size(F.filter("all", lambda x: x == F.col("candidate"))).alias("times"),
+        matches(CANDIDATE, 0).alias("long"), matches(NAMED_VALUE, 0).alias("leads"), matches(NAMED_VALUE, 1).alias("values"))
+    named = F.zip_with("leads", "values", lambda lead, x: F.struct(lead.alias("lead"), x.alias("candidate")))
+    every = F.concat(F.transform("long", lambda x: F.struct(F.lit("").alias("lead"), x.alias("candidate"))),
+                     F.filter(named, lambda x: ~F.array_contains("long", x["candidate"])))
+    rows = held.select("doc", "text", "path", every.alias("all"))
+    rows = rows.select("*", F.explode(F.array_distinct("all.candidate")).alias("candidate"))
+    rows = rows.withColumn("own", F.filter("all", lambda x: x["candidate"] == F.col("candidate"))["lead"])
+    lead = F.get("own", F.lit(0))
+    start = F.instr(F.col("text"), F.concat(lead, "candidate")) + F.length(lead)
+    return rows.select("doc", "candidate", "path", (start - 1).alias("start"), F.size("own").alias("times"),
                        F.substring("text", F.greatest(start - AROUND, F.lit(1)), F.least(start - 1, F.lit(AROUND))).alias("before"),
-                       F.substring("text", start + F.length("candidate"), F.lit(AROUND)).alias("after"))
+                       F.substring("text", start + F.length("candidate"), F.lit(AROUND)).alias("after"),
+                       F.array_distinct("own").alias("leads"))
 
 
 def common_words(found: DataFrame, size: int = DICTIONARY) -> list[str]:
@@ -67,16 +95,17 @@ def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
         "length": n, "runs": share("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+"), "digits": share("[0-9]"), "capitals": share("[A-Z]"),
         "covered": covered, "separators": share("[/._-]"), "path_test": F.col("path").rlike(EXAMPLE),
         "after_sign": F.col("before").rlike(r"[@/.]$"), "named": F.col("before").rlike(NAMED),
+        "assigned": F.col("before").rlike(ASSIGNED), "word": c.rlike(WORD),
         "example": F.concat_ws(" ", "before", "after").rlike(EXAMPLE)}
     return found.withColumns({k: v.cast("double") for k, v in columns.items()})
 
 
 def certain_label(found: DataFrame) -> Column:
     """1 for formats that only issued keys have and for named values in hexadecimal, 0 for plain
-    numbers, host names and paths, null for the rest."""
-    c = F.col("candidate")
-    hexadecimal = c.rlike("^[0-9a-f]{16,}$") & c.rlike("[a-f]") & F.col("before").rlike(NAMED)
-    return F.when(c.rlike(ISSUED) | hexadecimal, 1).when(c.rlike(HARMLESS), 0)
+    numbers, host names and paths without such a name, null for the rest."""
+    c, named = F.col("candidate"), F.col("before").rlike(NAMED)
+    hexadecimal = c.rlike("^[0-9a-f]{16,}$") & c.rlike("[a-f]") & named
+    return F.when(c.rlike(ISSUED) | hexadecimal, 1).when(c.rlike(HARMLESS) & ~named, 0)
 
 
 @dataclass(frozen=True)
@@ -91,15 +120,21 @@ def learn(found: DataFrame, label: Column | None = None, trees: int = 20) -> Sec
     """Fit the forest on at most ``LABELLED`` findings whose ``label`` is 0 or 1.
 
     The rows with the smallest hashes are taken, so the sample doesn't depend
-    on partitioning. By default the labels are ``certain_label``.
+    on partitioning. By default the labels are ``certain_label``, and
+    ``EXAMPLES`` join them with a fifth of the weight.
     """
     dictionary = common_words(found)
     rows = (with_features(found, dictionary).withColumn("label", (certain_label(found) if label is None else label).cast("double"))
             .filter("label IS NOT NULL").orderBy(F.xxhash64("doc", "candidate"), "doc", "candidate").limit(LABELLED)
-            .select("label", *FEATURES).checkpoint())
+            .select("label", F.lit(1.0).alias("weight"), *FEATURES).checkpoint())
+    if label is None:
+        examples = found.sparkSession.createDataFrame(EXAMPLES, "before string, candidate string, label double")
+        weight = max(1.0, rows.count() / 4 / len(EXAMPLES))
+        examples = with_features(examples.withColumns({"after": F.lit(""), "path": F.lit("")}), dictionary)
+        rows = rows.union(examples.select("label", F.lit(weight), *FEATURES))
     if rows.select("label").distinct().count() < 2:
         return SecretModel(None, dictionary)
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=6, seed=1, featuresCol="seen", labelCol="label")
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=6, seed=1, featuresCol="seen", labelCol="label", weightCol="weight")
     return SecretModel(forest.fit(VectorAssembler(inputCols=FEATURES, outputCol="seen").transform(rows)), dictionary)
 
 
@@ -126,9 +161,16 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_c
 
 def redact(docs: DataFrame, least: float = 0.5, id_col: str = "doc_id", text_col: str = "text",
            path_col: str | None = None) -> DataFrame:
-    """``docs`` with every secret in the text replaced by [secret]; all rows and columns stay."""
-    secrets = (scan(docs, id_col, text_col, path_col).filter(F.col("secret_probability") >= least)
-               .groupBy(F.col("doc").alias(id_col)).agg(F.array_sort(F.collect_set("candidate")).alias("_secrets")))
-    clean = F.aggregate(F.reverse("_secrets"), F.col(text_col), lambda text, secret: F.replace(text, secret, F.lit("[secret]")))
+    """``docs`` with every secret in the text replaced by [secret]; all rows and columns stay.
+
+    A short value or plain word is replaced after its name only.
+    """
+    leads = F.when(F.col("candidate").rlike(DISTINCT), F.array(F.lit(""))).otherwise(F.col("leads"))
+    found = (scan(docs, id_col, text_col, path_col).filter(F.col("secret_probability") >= least)
+             .select(F.col("doc").alias(id_col), "candidate", F.explode(leads).alias("lead")))
+    secret = F.struct(F.length("candidate").alias("size"), "candidate", "lead")
+    secrets = found.groupBy(id_col).agg(F.sort_array(F.collect_set(secret), asc=False).alias("_secrets"))
+    clean = F.aggregate("_secrets", F.col(text_col), lambda text, x: F.replace(
+        text, F.concat(x["lead"], x["candidate"]), F.concat(x["lead"], F.lit("[secret]"))))
     return (docs.join(secrets, id_col, "left").withColumn(text_col, F.when(F.col("_secrets").isNull(), F.col(text_col)).otherwise(clean))
             .select(*docs.columns))

@@ -58,6 +58,20 @@ def test_secrets_are_told_from_lookalikes(docs):
     assert not [r for r in clean.collect() if r.secret and r.secret in r.text]
 
 
+def test_named_values_of_any_length_and_characters_are_found(spark, docs):
+    # All of these passwords and keys are made up for the test.
+    secrets = {2000: ("login with password=Summer2024, please", "Summer2024"), 2001: ('api_key = "KdPwQzRtVbNmXcLfGhJs"', "KdPwQzRtVbNmXcLfGhJs"),
+               2002: ("auth token: hj!4k@Lm#9$xy", "hj!4k@Lm#9$xy"), 2003: ('{"password": "gR8$ t!x@2"}', "gR8$ t!x@2"), 2004: ("<pwd>q#7Zt</pwd>", "q#7Zt")}
+    plain = {2010: "the token is valid and the secret of it is kept", 2011: "Reset your password here or ask for the password again"}
+    rows = [(i, t) for i, (t, _) in secrets.items()] + list(plain.items())
+    texts = docs.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = [r for r in secret_scan.scan(texts).collect() if r.doc >= 2000]
+    assert {(i, s) for i, (_, s) in secrets.items()} <= {(r.doc, r.candidate) for r in found if r.secret_probability >= 0.5}
+    assert all(dict(rows)[r.doc][r.start:].startswith(r.candidate) for r in found)
+    clean = {r.doc_id: r.text for r in secret_scan.redact(texts).filter("doc_id >= 2000").collect()}
+    assert clean == {i: t.replace(s, "[secret]") for i, (t, s) in secrets.items()} | plain
+
+
 def test_scanning_a_table_without_candidates(docs):
     assert secret_scan.scan(docs.filter("doc_id >= 1000")).count() == 0
     assert secret_scan.redact(docs.filter("doc_id >= 1000")).count() == 2
