@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs are tuned for: adaptive execution (runtime
 # coalescing, broadcast of small aggregates, split of skewed join partitions)
@@ -74,6 +76,19 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def stored_for_now(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``df`` written to a new folder of the work folder and read from there; the folder goes at the end."""
+    spark = df.sparkSession
+    folder = fresh_folder(spark, label)
+    try:
+        df.write.parquet(folder)
+        yield spark.read.parquet(folder)
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``SparkContext.setCheckpointDir`` points at the work folder."""
     root = work_root(spark)
