@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcast.llm import (exact_dedup, fingerprints, line_dedup, ngram_join, packing, pieces, quality, secret_scan,
-                           sharding, token_counts)
+from clickcast.llm import (exact_dedup, fingerprints, line_dedup, ngram_join, packing, pieces, quality, resampling,
+                           secret_scan, sharding, token_counts, url_filter, whitening)
 from clickcast.sources.tables import read_table
 
 
@@ -80,3 +80,28 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(F.col("doc").alias("doc_id"), "start", F.length("candidate").alias("length"), "times",
                         F.sha2("candidate", 256).alias("candidate_sha256"), "secret_probability",
                         (F.col("secret_probability") >= 0.5).alias("is_secret"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding's place on the first 16 whitened components, one row for each.
+
+    deviation is null where it doesn't fit 64 bits.
+    """
+    white = whitening.whiten(read_table(spark, data_dir, "embeddings"), components=16)
+    places = F.arrays_zip(F.col("whitened"), F.col("explained"))
+    return white.select("vec_id", "n", F.col("deviation").try_cast("long").alias("deviation"), "identity_error", F.posexplode(places).alias("at", "place")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "place.whitened", "place.explained", "identity_error")
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble those of the benchmark, with all scores."""
+    return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's URL allowed or blocked, by ``URL_RULES`` or else by the model."""
+    model = url_filter.learn(url_filter.labelled_urls(spark))
+    return url_filter.filter_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES, model).drop("url")
