@@ -16,30 +16,28 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SHORTEST, LONGEST = 3, 5  # characters of a run
+SHORTEST, LONGEST = 2, 4  # characters of a run
 BUCKETS = 1 << 16
 PENALTY = 0.002
 
-#: Invented hosts of kinds that a text corpus does without, and of ordinary sites. Reviewed URLs serve better, where there are any.
-UNWANTED_HOSTS = """
-    casino-royal online-casino best-casino-games grand.casino poker-room jackpot-city lucky-slots roulette-online
-    sport-bets bet-today betting-odds livebets free-spins win-money-now win-prizes free-money-claim
-    cheap-meds buy-pills discount-pills pills-shop cheap-viagra online-pharmacy-rx diet-pills weight-loss-miracle
-    adult-video adult-chat xxx-movies sex-cams porn-tube hot-singles escort-girls nude-x
-    ads ads-server adserver banner-ads popup-ads click-track tracker pixel-tracking
-    spam-links spam-blog link-farm content-farm backlinks-buy seo-boost replica-watches cheap-handbags
-    payday-loans fast-cheap-loans get-rich-quick crypto-doubler warez-crack keygen torrent-free free-followers""".split()
-ORDINARY_HOSTS = """
-    city-library gardening morning-post university compiler-docs museum kitchen-recipes weather
+#: Parts of host names of kinds that a text corpus does without, and of ordinary sites. Reviewed URLs serve better, where there are any.
+UNWANTED_NAMES = """
+    casino poker jackpot slots roulette bets betting odds gambling free-spins win prizes
+    cheap pills meds viagra pharmacy-rx diet-pills weight-loss-miracle
+    adult xxx sex-cams porn hot-singles escorts nude
+    ads ad-server adserver banner-ads popup-ads track click-track tracker
+    spam spam-links link-farm content-farm farm backlinks seo-boost
+    replica-watches payday-loans fast-loans get-rich-quick crypto-doubler warez crack keygen torrents free-followers""".split()
+ORDINARY_NAMES = """
+    library gardening morning-post university compiler-docs museum kitchen-recipes weather
     cycling encyclopedia newspaper stories history-society science-journal school parliament
     hospital trains philosophy orchestra birds mountains translation maps
     theatre poems open-data theology architecture rivers chess-club bookshop
-    astronomy farmers-market carpentry dentist statistics language-school gazette local-radio
-    tea-house hiking track-and-field address-book other-thoughts the-notebook northern-lights windows-and-doors
-    thinking nation-review the-inn interior-design weather-station town-hall heritage mathematics
-    shoreline winter-sports cheapside-church betting-on-history spambot-research adulthood padstow pixel-art""".split()
-SITES = ["{}.com", "www.{}.org", "m.{}.net", "blog.{}.example"]
-PATHS = ["", "/", "/en/12", "/de/508.html", "/fr/7/", "/es/934"]
+    astronomy farmers-market carpentry dentist statistics languages gazette radio
+    tea-house hiking track-and-field address-book thoughts notebook northern-lights windows
+    thinking nation interior-design town-hall heritage mathematics winter-sports adulthood""".split()
+SITES = ["{}.com", "www.{}-online.com", "best-{}.net", "blog.the{}.org", "m.{}-world.example", "my{}.org"]
+PATHS = ["", "/en/12", "/de/508.html"]
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -72,7 +70,7 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Co
 
 
 def character_runs(text: Column) -> Column:
-    """The distinct runs of 3 to 5 characters of ``text``; its start and end count as characters."""
+    """The distinct runs of 2 to 4 characters of ``text``; its start and end count as characters."""
     letters = F.split(F.concat(F.lit("^"), text, F.lit("$")), "")
     runs, found = letters, []
     for size in range(2, LONGEST + 1):
@@ -86,17 +84,18 @@ class UrlModel:
     fitted: PipelineModel
 
     def unwanted(self, urls: DataFrame, host: str = "host", path: str = "path") -> DataFrame:
-        """``urls`` with unwanted_probability."""
+        """``urls`` with unwanted_probability, 0 where host and path are empty."""
         scored = self.fitted.transform(urls.withColumn("_runs", character_runs(F.concat(host, path))))
-        return scored.select(*urls.columns, vector_to_array("_probability")[1].alias("unwanted_probability"))
+        named = F.concat(host, path) != ""
+        return scored.select(*urls.columns, F.when(named, vector_to_array("_probability")[1]).otherwise(0.0).alias("unwanted_probability"))
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """(url, unwanted): the invented hosts, each in several forms and with the same paths, so that only names count."""
-    hosts = F.array(*[F.struct(F.lit(h).alias("name"), F.lit(label).alias("unwanted"))
-                      for label, hosts in ((1.0, UNWANTED_HOSTS), (0.0, ORDINARY_HOSTS)) for h in hosts])
-    sites, paths = ([F.lit(x) for x in found] for found in (SITES, PATHS))
-    rows = spark.range(1).select(F.inline(hosts)).withColumn("site", F.explode(F.array(*sites))).withColumn("path", F.explode(F.array(*paths)))
+    """(url, unwanted): invented URLs, every name in the same forms and with the same paths, so that only names count."""
+    names = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(label).alias("unwanted"))
+                      for label, names in ((1.0, UNWANTED_NAMES), (0.0, ORDINARY_NAMES)) for n in names])
+    sites, paths = (F.explode(F.array(*[F.lit(x) for x in found])) for found in (SITES, PATHS))
+    rows = spark.range(1).select(F.inline(names)).withColumn("site", sites).withColumn("path", paths)
     return rows.select(F.concat(F.lit("http://"), F.replace("site", F.lit("{}"), F.col("name")), "path").alias("url"), "unwanted")
 
 
@@ -117,7 +116,7 @@ def filter_urls(urls: DataFrame, rules: dict[str, str], model: UrlModel, url_col
 
     verdict is that of the longest of ``rules`` (rule: allow or block) that
     fits. Where none does, the model blocks a URL from the probability
-    ``least`` on. Null URLs and those without ``://`` are left to the model.
+    ``least`` on. It allows null URLs and those without ``://``.
     """
     new = ["host", "path", "rule", "verdict", "unwanted_probability"]
     host, path = url_parts(F.col(url_col))

@@ -42,12 +42,12 @@ def test_model_knows_new_hosts(spark, model):
 
 
 def test_held_out_hosts_are_mostly_judged_right(spark):
-    labelled = url_filter.labelled_urls(spark).withColumn("name", F.regexp_extract("url", r"://(?:www\.|m\.|blog\.)?([^.]*)", 1))
-    held = F.pmod(F.xxhash64("name"), F.lit(4)) == 0
-    scored = url_filter.learn(labelled.filter(~held)).unwanted(labelled.filter(held).select(
-        "unwanted", F.regexp_extract("url", "://([^/]*)(.*)", 1).alias("host"), F.regexp_extract("url", "://([^/]*)(.*)", 2).alias("path")))
+    host, path = url_filter.url_parts(F.col("url"))
+    labelled = url_filter.labelled_urls(spark).withColumns({"host": host, "path": path})
+    held = F.pmod(F.xxhash64("host"), F.lit(4)) == 0
+    scored = url_filter.learn(labelled.filter(~held)).unwanted(labelled.filter(held).select("unwanted", "host", "path"))
     right = scored.agg(F.avg(((F.col("unwanted_probability") >= 0.5) == (F.col("unwanted") == 1)).cast("int"))).first()[0]
-    assert right >= 0.7
+    assert right >= 0.9
 
 
 def test_odd_urls(spark, model):
