@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickcast.llm.components import connected_components
@@ -31,9 +31,10 @@ def most_apart(n: Column, other: Column, percent: int) -> Column:
 
 def shared_lists(members: DataFrame, keys: list[str], condition: str = "true") -> DataFrame:
     """Rows of ``members`` whose ``keys`` another id has too. A column linked, if any, can serve in ``condition``."""
-    linked = F.min("linked") if "linked" in members.columns else F.lit(True)
-    lists = members.groupBy(*keys).agg(F.min("id").alias("_a"), F.max("id").alias("_b"), linked.alias("all_linked"))
-    return members.join(lists.filter("_a != _b").filter(condition).select(*keys), keys)
+    linked = F.min("linked") if "linked" in members.columns else F.min(F.lit(True))
+    found = {"_a": F.min("id"), "_b": F.max("id"), "all_linked": linked}
+    lists = members.withColumns({k: v.over(Window.partitionBy(*keys)) for k, v in found.items()})  # moves every row once
+    return lists.filter("_a != _b").filter(condition).select(*members.columns)
 
 
 def short_pairs(rows: DataFrame, keys: list[str], percent: int) -> DataFrame:
@@ -99,7 +100,10 @@ def linked_groups(rows: DataFrame, compare: Callable[[DataFrame], DataFrame], pe
                    .select("group", "id", F.explode(F.sequence(least, most)).alias("n")))
         pairs.append(smaller.join(compared.select("group", "n", F.col("id").alias("leader")), ["group", "n"])
                      .filter("id != leader").select(F.least("id", "leader").alias("id"), F.greatest("id", "leader").alias("leader")))
-        members = compared.select("group", "id", "n", "linked", F.explode("more").alias("key"))
+        # In an order that puts what the leader lacks first, two similar sets share one of so many first elements,
+        # or else only elements that the leader has too.
+        first = (F.col("n") - F.ceil(F.col("n") * percent / 100.0 - 1e-9) + 1).cast("int")
+        members = compared.select("group", "id", "n", "linked", F.explode(F.slice(F.sort_array("more"), 1, first)).alias("key"))
         rows = shared_lists(members, keys, "NOT all_linked").select("group", "key", "id", "n").checkpoint()
     direct = reduce(DataFrame.union, pairs).distinct().select(F.lit(0).cast("long").alias("group"), "id", "leader")
     edges.append(judged(direct).filter("linked").select("id", "leader"))
