@@ -130,7 +130,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         return np.array([r[1] for r in sorted(found)])  # the same order, so the same model, in every run
     ids = docs.select(id_col).orderBy(order, id_col).limit(sample)
     texts = docs.select(id_col, text_col)
-    positive, unlabelled = vectors(texts.join(trusted, id_col, "left_semi")), vectors(texts.join(ids, id_col, "left_semi"))
+    positive, unlabelled = (vectors(texts.join(F.broadcast(chosen), id_col, "left_semi")) for chosen in (trusted, ids))  # ``sample`` ids at most
     return fit(positive, unlabelled, min(float(prior), 0.99)) if len(positive) else None
 
 
