@@ -3,7 +3,7 @@
 The encoder keeps an agenda of adjacent symbol pairs, best score first and
 leftmost among equals, and joins pairs until none of them is a piece. Pieces
 never run on into the next word of such a vocabulary, so each word is encoded
-once per task and checked against the sentencepiece library when it is.
+once per worker and checked against the sentencepiece library when it is.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import codecs
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -98,9 +99,16 @@ def words_of(text: str) -> list[str]:
     return text.split(" ")
 
 
-def encoded(vocabulary: PieceVocabulary, batches: Iterator[pd.Series]) -> Iterator[list[list[int]]]:
+@cache
+def word_codes(model: str) -> tuple[PieceVocabulary, SegmentCodes]:
+    """The vocabulary and the words met so far, kept for all tasks of a Python worker."""
+    vocabulary = PieceVocabulary(model)
+    return vocabulary, SegmentCodes(vocabulary.encode_words)
+
+
+def encoded(model: str, batches: Iterator[pd.Series]) -> Iterator[list[list[int]]]:
     """Ids of every text of each batch; null counts as empty."""
-    codes = SegmentCodes(vocabulary.encode_words)
+    codes = word_codes(model)[1]
     for texts in batches:
         ids: list[list[int]] = []
         for at in range(0, len(texts), TEXTS_AT_ONCE):
@@ -117,7 +125,7 @@ def piece_ids(text: Column, model: str) -> Column:
     """
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for ids in encoded(PieceVocabulary(model), batches):
+        for ids in encoded(model, batches):
             yield pd.Series(ids, dtype=object)
     return encode(text)
 
@@ -126,7 +134,7 @@ def piece_text(ids: Column, model: str) -> Column:
     """The text that an array of ids stands for; null ids give an empty text."""
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        vocabulary = PieceVocabulary(model)
+        vocabulary = word_codes(model)[0]
         for batch in batches:
             yield pd.Series([vocabulary.decode([] if x is None else list(x)) for x in batch], dtype=object)
     return decode(ids)
@@ -141,12 +149,12 @@ def round_trip_digests(text: Column, model: str) -> Column:
     """
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        vocabulary = PieceVocabulary(model)
+        vocabulary = word_codes(model)[0]
         decimal = [str(i) for i in range(len(vocabulary.spelling))]
 
         def digest(text: str) -> str:
             return hashlib.sha256(text.encode()).hexdigest()
-        for ids in encoded(vocabulary, batches):
+        for ids in encoded(model, batches):
             yield pd.DataFrame({"n_tokens": [len(x) for x in ids],
                                 "ids_sha256": [digest(",".join(map(decimal.__getitem__, x))) for x in ids],
                                 "decoded_sha256": [digest(vocabulary.decode(x)) for x in ids]})

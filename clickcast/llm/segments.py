@@ -12,6 +12,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 
 SPACE_AFTER_SPACE = re.compile(r"\s ")
+ENTRY = 100  # characters that a segment's place among the codes counts for
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -42,20 +43,23 @@ def batches_by_bytes(items: Iterable[str], limit: int = 1 << 20) -> Iterator[lis
 class SegmentCodes:
     """Codes by segment, filled by ``encode`` (a list of strings to a list of codes).
 
-    ``capacity`` bounds the memory: once more segments are held, they are
-    dropped before the next batch of texts.
+    ``capacity`` bounds the memory: once the segments held have more
+    characters, each with ``ENTRY`` added, they are dropped before the next
+    batch of texts.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], capacity: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], list], capacity: int = 50_000_000):
         self.encode = encode
         self.capacity = capacity
         self.codes: dict[str, object] = {}
+        self.held = 0
 
     def of(self, texts: list[list[str]]) -> Callable[[str], object]:
         """A look-up that holds every segment of ``texts``."""
-        if len(self.codes) > self.capacity:
-            self.codes = {}
+        if self.held > self.capacity:
+            self.codes, self.held = {}, 0
         missing = set().union(*texts).difference(self.codes)
         for batch in batches_by_bytes(missing):
             self.codes.update(zip(batch, self.encode(batch), strict=True))
+            self.held += sum(map(len, batch)) + ENTRY * len(batch)
         return self.codes.__getitem__
