@@ -116,14 +116,25 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     return later.groupBy("doc").agg(F.array_sort(F.collect_set("line_no")).alias("removed"))
 
 
+def without_places(elements: Column, places: Column) -> Column:
+    """``elements`` without those at ``places``, sorted and from 0: the runs between them, one after the other."""
+    ends = F.concat(F.array(F.lit(-1)), places, F.array(F.size(elements)))
+
+    def runs(x: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.size(x["ends"]) - 2), lambda i: F.slice(
+            x["elements"], F.get(x["ends"], i) + 2, F.get(x["ends"], i + 1) - F.get(x["ends"], i) - 1))
+    # in an array of one, so that the text is split once and not for each run
+    return F.flatten(F.flatten(F.transform(F.array(F.struct(elements.alias("elements"), ends.alias("ends"))), runs)))
+
+
 def remove_repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated lines cut from the text, and removed_lines, how many were.
 
-    Every row and column stays; see ``repeated_lines`` for what counts as a
+    Every row and column stays, but for a column removed_lines; see ``repeated_lines`` for what counts as a
     repeat. Of a text all of whose lines are repeats only blank lines are left.
     """
-    removed = repeated_lines(docs, percent, id_col, text_col).withColumnRenamed("doc", id_col)
-    rest = F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("removed", i))
-    text = F.when(F.col("removed").isNull(), F.col(text_col)).otherwise(F.array_join(rest, "\n"))
-    return (docs.join(removed, id_col, "left").withColumn(text_col, text)
-            .withColumn("removed_lines", F.coalesce(F.size("removed"), F.lit(0))).drop("removed"))
+    found = repeated_lines(docs, percent, id_col, text_col)
+    removed = found["removed"]
+    text = F.when(removed.isNull(), docs[text_col]).otherwise(F.array_join(without_places(F.split(docs[text_col], "\n"), removed), "\n"))
+    kept = [text.alias(c) if c == text_col else docs[c] for c in docs.columns if c != "removed_lines"]
+    return docs.join(found, docs[id_col] == found["doc"], "left").select(*kept, F.coalesce(F.size(removed), F.lit(0)).alias("removed_lines"))

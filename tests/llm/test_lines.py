@@ -63,3 +63,10 @@ def test_short_lines_match_equal_ones_whatever_parts_their_words(spark):
     rows = [(1, "Contents\n\na\tb\tc\td\te\tf\n没有空格的一行文字"), (2, "contents\n\n Contents\r\na b c d e f"), (3, "没有空格的一行文字\n\nContents page")]
     out = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: (r.text, r.removed_lines) for r in out} == {1: (rows[0][1], 0), 2: ("contents\n", 2), 3: ("\nContents page", 1)}
+
+
+def test_clashing_columns_and_a_text_of_many_repeated_lines(spark):
+    rows = [(1, "a line\nanother line", "x", 5), (2, "a line\n" * 60_000 + "the last one", "y", 6)]
+    out = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, removed string, removed_lines int"))
+    assert out.columns == ["doc_id", "text", "removed", "removed_lines"]
+    assert {tuple(r) for r in out.collect()} == {(1, rows[0][1], "x", 0), (2, "the last one", "y", 60_000)}
