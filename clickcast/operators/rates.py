@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from clickcast.config import DEFAULT_CONFIG, ClickLogConfig
 from clickcast.functions.digamma import digamma_col, trigamma_col
+from clickcast.operators.joins import join_null_safe
 
 DAY = "day_number"
 
@@ -118,6 +119,22 @@ def bucket_rate(df: DataFrame, key: str, bucket_hours: int = 12, cfg: ClickLogCo
                       .alias(f"be_{key}_convert"))
 
 
+def attach_bucket_rate(df: DataFrame, key: str, bucket_seconds: int = 1800, cfg: ClickLogConfig = DEFAULT_CONFIG,
+                       pseudo_clicks: int = BUCKET_PSEUDO_CLICKS, pseudo_buys: int = BUCKET_PSEUDO_BUYS, pseudo_hour: int = 11) -> DataFrame:
+    """``df`` with half, its bucket of the local day, and the key's conversion rate in that bucket of that day.
+
+    Buckets of the target day that begin in ``pseudo_hour`` get fixed
+    pseudo-counts. The rate includes each row's own label, so it is no
+    training feature.
+    """
+    name, bucket = f"be_{key}_convert", F.floor(F.pmod(F.col("context_timestamp") + cfg.utc_offset_seconds, F.lit(86400)) / bucket_seconds)
+    df = df.withColumn("half", bucket.cast("int"))
+    add = (F.col("day") == cfg.target_day) & (F.floor(F.col("half") * bucket_seconds / 3600) == pseudo_hour)
+    rates = df.groupBy(key, DAY, "day", "half").agg(*click_buy_aggs()).select(
+        key, DAY, "half", ((F.col("buys") + F.when(add, pseudo_buys).otherwise(0)) / (F.col("clicks") + F.when(add, pseudo_clicks).otherwise(0))).alias(name))
+    return join_null_safe(df, rates, [key, DAY, "half"])
+
+
 # Target-day rates from history ---------------------------------------------
 
 def history_rate(df: DataFrame, key: str, cfg: ClickLogConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -158,7 +175,7 @@ def leave_weekday_out_pair_rate(df: DataFrame, divisors: DataFrame, a: str = "us
 
     Counts are divided by a weekday divisor after the rate is taken. A pair
     with no clicks on other weekdays gets null counts and rate -1. The
-    divisor table has one row per weekday, so it is broadcast.
+    divisor table has one row per weekday.
     """
     prefix = f"sliding_2d_{a}_{b}"
     per_day = df.groupBy(a, b, "weekday").agg(*click_buy_aggs())
@@ -167,7 +184,7 @@ def leave_weekday_out_pair_rate(df: DataFrame, divisors: DataFrame, a: str = "us
         "other_buys": F.sum("buys").over(pair) - F.col("buys"),
         "other_clicks": F.sum("clicks").over(pair) - F.col("clicks"),
     }).filter(F.col("other_clicks") > 0)
-    div = F.broadcast(divisors.select(F.col("weekday").alias("div_weekday"), "divisor"))
+    div = divisors.select(F.col("weekday").alias("div_weekday"), "divisor")
     lookup = (other.withColumn("div_weekday", divisor_weekday(F.col("weekday")))
               .join(div, "div_weekday", "left")
               .select(a, b, "weekday",
@@ -184,7 +201,7 @@ def scoring_pair_rate(df: DataFrame, divisors: DataFrame, a: str = "user_id", b:
     Counts are divided by the divisor of weekday ``divisor_of``.
     """
     prefix = f"sliding_2d_{a}_{b}"
-    div = F.broadcast(divisors.select(F.col("weekday").alias("div_weekday"), "divisor"))
+    div = divisors.select(F.col("weekday").alias("div_weekday"), "divisor")
     hist = (df.filter(F.col("is_trade").isNotNull()).groupBy(a, b).agg(*click_buy_aggs())
             .withColumn("div_weekday", F.lit(divisor_of))
             .join(div, "div_weekday", "left")

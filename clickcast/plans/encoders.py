@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickcast.functions.levels import with_category_levels
 from clickcast.operators import encoders as E
+from clickcast.operators.predicted import predicted_match
 from clickcast.plans import inputs
+from clickcast.session import fresh_folder
 from clickcast.sources.tables import read_table
 
 
@@ -34,3 +36,20 @@ def category_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = with_category_levels(inputs.stacked_log(spark, data_dir)).select(
         "instance_id", "first_category", "second_category")
     return E.category_one_hot(rows).select("instance_id", "first_category_index", "second_category_index")
+
+
+def fit_segment_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each gender and age segment is drawn to each tracked property.
+
+    The weights are kept under the work folder, in ``segment-weights-*``, in
+    the form that ``property_affinity`` looks up.
+    """
+    folder = fresh_folder(spark, "segment-weights")
+    E.fit_segment_weights(inputs.log(spark, data_dir), read_table(spark, data_dir, "tracked_properties")).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def predicted_category_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the categories and properties predicted for each click's page view fit the clicked item."""
+    return predicted_match(inputs.stacked_log(spark, data_dir)).select(
+        "instance_id", "predicted_categories", "predicted_properties", "match_position", "matched_properties")

@@ -28,6 +28,11 @@ def bucket_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.bucket_rate(inputs.enriched_log(spark, data_dir), "item_id")
 
 
+def attach_bucket_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each click's half hour of the day and its item's conversion rate in it."""
+    return R.attach_bucket_rate(inputs.enriched_log(spark, data_dir), "item_id").select("instance_id", "half", "be_item_id_convert")
+
+
 def history_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """For target-day clicks: the item's buys, clicks and rate over the earlier days."""
     return R.history_rate(inputs.enriched_log(spark, data_dir), "item_id").select(
