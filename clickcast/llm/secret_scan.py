@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickcast.session import ensure_checkpoint_dir
@@ -49,32 +49,51 @@ EXAMPLES = [
     for before, candidate in cases]
 
 
+def occurrences(docs: DataFrame, pattern: str, value: int) -> DataFrame:
+    """One row per match of ``pattern`` in text: row, doc, path, lead, candidate, start (from 0), before and after.
+
+    With ``value`` 0 the match is the candidate. Otherwise it is the lead, and
+    the candidate, that group of the pattern, follows it. The text is cut at
+    the matches once, and only the pieces next to a match travel on.
+    """
+    pattern_text = F.lit(pattern)
+    gaps = F.transform(F.split("text", pattern, -1), lambda g: F.struct(
+        F.length(g).alias("size"), F.right(g, F.lit(AROUND)).alias("end"), F.left(g, F.lit(AROUND)).alias("start")))
+    cut = docs.filter(F.col("text").rlike(pattern)).select(
+        "row", "doc", "path", gaps.alias("gap"), F.regexp_extract_all("text", pattern_text, F.lit(0)).alias("match"),
+        F.regexp_extract_all("text", pattern_text, F.lit(value)).alias("candidate"))
+    earlier = F.concat(F.array(F.lit("")), "match")
+    rest = F.slice("gap", 2, F.size("gap"))
+    pieces = cut.select("row", "doc", "path", F.posexplode(F.arrays_zip(
+        F.col("match"), F.col("candidate"), F.col("gap"), earlier.alias("earlier"), rest.alias("next"))).alias("no", "piece"))
+    pieces = pieces.select("row", "doc", "path", "no", "piece.*").filter("match IS NOT NULL")  # the last gap has no match
+    so_far = F.sum(F.col("gap.size") + F.length("match")).over(Window.partitionBy("row").orderBy("no"))  # where the match ends
+    before, after = F.concat("earlier", "gap.end"), F.col("next.start")
+    if value:
+        before, after = F.concat(before, "match"), F.substr(after, F.length("candidate") + 1)
+    return pieces.select("row", "doc", "path", (F.col("match") if value else F.lit("")).alias("lead"), "candidate",
+                         (so_far - (F.lit(0) if value else F.length("match"))).cast("int").alias("start"),
+                         F.right(before, F.lit(AROUND)).alias("before"), after.alias("after"))
+
+
 def findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = None) -> DataFrame:
-    """One row per document and distinct candidate: doc, candidate, start (from 0), times, before, after, path, leads.
+    """One row per document and distinct candidate: doc, candidate, path, start (from 0), times, before, after, leads.
 
-    start and the text around it are those of the first occurrence. leads are
-    the names, with their signs, that the candidate follows, or one empty
-    string if it is a candidate wherever it stands.
+    start and the text around it are those of the first occurrence. The text
+    around reaches to the candidates next to it at most. leads are the names,
+    with their signs, that the candidate follows, or one empty string if it
+    is a candidate wherever it stands.
     """
     path = F.col(path_col).cast("string") if path_col else F.lit("")
-
-    def matches(pattern: str, group: int) -> Column:
-        return F.regexp_extract_all(text_col, F.lit(pattern), F.lit(group))
-    held = docs.filter(F.col(text_col).rlike(CANDIDATE) | F.col(text_col).rlike(NAMED_VALUE)).select(
-        F.col(id_col).alias("doc"), F.col(text_col).alias("text"), F.coalesce(path, F.lit("")).alias("path"),
-        matches(CANDIDATE, 0).alias("long"), matches(NAMED_VALUE, 0).alias("leads"), matches(NAMED_VALUE, 1).alias("values"))
-    named = F.zip_with("leads", "values", lambda lead, x: F.struct(lead.alias("lead"), x.alias("candidate")))
-    every = F.concat(F.transform("long", lambda x: F.struct(F.lit("").alias("lead"), x.alias("candidate"))),
-                     F.filter(named, lambda x: ~F.array_contains("long", x["candidate"])))
-    rows = held.select("doc", "text", "path", every.alias("all"))
-    rows = rows.select("*", F.explode(F.array_distinct("all.candidate")).alias("candidate"))
-    rows = rows.withColumn("own", F.filter("all", lambda x: x["candidate"] == F.col("candidate"))["lead"])
-    lead = F.get("own", F.lit(0))
-    start = F.instr(F.col("text"), F.concat(lead, "candidate")) + F.length(lead)
-    return rows.select("doc", "candidate", "path", (start - 1).alias("start"), F.size("own").alias("times"),
-                       F.substring("text", F.greatest(start - AROUND, F.lit(1)), F.least(start - 1, F.lit(AROUND))).alias("before"),
-                       F.substring("text", start + F.length("candidate"), F.lit(AROUND)).alias("after"),
-                       F.array_distinct("own").alias("leads"))
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc"), F.coalesce(path, F.lit("")).alias("path"),
+                        F.col(text_col).alias("text"))
+    every = occurrences(texts, CANDIDATE, 0).union(occurrences(texts, NAMED_VALUE, 1)).filter("candidate != ''")
+    alone = F.col("lead") == ""
+    found = every.groupBy("row", "doc", "path", "candidate").agg(
+        F.count_if(alone).alias("alone"), F.count("*").alias("all"), F.array_sort(F.collect_set("lead")).alias("leads"),
+        F.min(F.struct(~alone, "start", "before", "after")).alias("first"))
+    return found.select("doc", "candidate", "path", "first.start", F.when(F.col("alone") > 0, F.col("alone")).otherwise(F.col("all")).cast("int").alias("times"),
+                        "first.before", "first.after", F.when(F.col("alone") > 0, F.array(F.lit(""))).otherwise(F.col("leads")).alias("leads"))
 
 
 def common_words(found: DataFrame, size: int = DICTIONARY) -> list[str]:

@@ -146,3 +146,13 @@ def test_pipeline_stages_keep_the_columns(spark, docs, tmp_path):
     left = {r.doc_id for r in kept.collect()}
     assert len(left & good) > 0.95 * len(good) and len(left - good) < 10
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == left
+
+
+def test_findings_of_a_text_with_very_many_candidates(spark):
+    """Invented hexadecimal strings, one line of 30,000 and one after another candidate that holds it."""
+    keys = [f"{i:08x}a7c1{i * 7919:012x}" for i in range(30_000)]
+    text = "é " + " ".join(keys)
+    inner = "path/abcdef0123456789abc abcdef0123456789abc"
+    docs = spark.createDataFrame([(1, text), (2, inner)], "doc_id long, text string")
+    found = {(r.doc, r.candidate): r.start for r in secret_scan.findings(docs).collect()}
+    assert found == {(1, k): 2 + 25 * i for i, k in enumerate(keys)} | {(2, c): inner.split().index(c) * 25 for c in inner.split()}
