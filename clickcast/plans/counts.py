@@ -27,7 +27,10 @@ def count_base(df: DataFrame) -> DataFrame:
 
 
 def _with_counts(spark: SparkSession, data_dir: str, specs) -> DataFrame:
-    return C.attach_counts(count_base(inputs.log(spark, data_dir)), specs)
+    """The clicks with the counts ``specs``; the log is read and freed of repeats once, however many counts there are."""
+    used = sorted({key for _, keys in specs for key in keys})
+    base = materialize(spark, count_base(inputs.log(spark, data_dir)).select("instance_id", *used), "count-base")
+    return C.attach_counts(base, specs)
 
 
 def key_count(spark: SparkSession, data_dir: str) -> DataFrame:

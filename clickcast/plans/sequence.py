@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickcast.operators import sequence as S
 from clickcast.plans import inputs
+from clickcast.plans.counts import materialize
 
 
 def _features(spark: SparkSession, data_dir: str, families) -> DataFrame:
-    return S.sequence_features(inputs.log(spark, data_dir), families)
+    """The log is read and freed of repeats once, however many groups the families need."""
+    base = materialize(spark, S.sequence_base(inputs.log(spark, data_dir)), "sequence-base")
+    return S.sequence_features(None, families, base=base)
 
 
 def same_second_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +94,8 @@ def open_window_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (click, category): the user's strictly earlier and later clicks in that category."""
-    return S.category_history(inputs.log(spark, data_dir))
+    used = ["instance_id", "user_id", "context_timestamp", "item_category_list"]
+    return S.category_history(materialize(spark, inputs.log(spark, data_dir).select(*used), "category-history"))
 
 
 SEQUENCE_TABLE_FAMILIES = [S.same_second_distinct, S.time_percentile, S.daily_time_percentile,
@@ -106,7 +110,6 @@ def sequence_features(stack: DataFrame) -> DataFrame:
 
 def sequence_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sequence features of every click of the log and score set B."""
-    from clickcast.plans.counts import materialize
     base = materialize(spark, S.sequence_base(inputs.stacked_log(spark, data_dir)), "sequence-base")
     return materialize(spark, S.sequence_features(None, [f() for f in SEQUENCE_TABLE_FAMILIES], base=base),
                        "sequence-features")
