@@ -2,8 +2,8 @@
 
 The library turns an e-commerce ad click log into per-click features (traffic
 counts and shares, per-user sequence features, leave-out conversion rates,
-categorical encodings), trains a weighted boosted-tree purchase model with
-Spark MLlib and scores the clicks to predict.
+categorical encodings), fits purchase models with Spark MLlib and scores the
+clicks to predict.
 
 Layout:
 
@@ -15,7 +15,7 @@ Layout:
                           windows, conversion rates, encoders, model)
 * ``clickcast.plans``     end-to-end jobs, one function per named query,
                           each taking ``(spark, data_dir)``
-* ``clickcast.streaming`` Structured Streaming ingest and hourly traffic
+* ``clickcast.streaming`` Structured Streaming ingest, hourly traffic and scoring
 """
 
 from clickcast.config import ClickLogConfig, DEFAULT_CONFIG

@@ -28,7 +28,7 @@ def top_property_counts(spark: SparkSession, data_dir: str, k: int = 30) -> Data
     """Occurrences of the k most frequent property tokens, vocabulary in lexical order."""
     rows = inputs.stacked_log(spark, data_dir)
     vocabulary = E.fit_top_tokens(rows, k)
-    return E.top_token_counts(rows, vocabulary)
+    return E.top_token_counts(rows, vocabulary, size=k)
 
 
 def category_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
