@@ -8,6 +8,10 @@ either shares an element with A that L lacks, or has at most the elements in
 common with A that L has too, which bounds B's size. The first kind forms the
 lists of the next round, the second is paired by size.
 Links within a group may stay implied, but none that joins two groups is lost.
+
+Many sets have a passage in common and little else. A sketch tells most of
+those apart before they become a pair: each element flips one of its bits, so
+two sets differ in at least as many elements as their sketches do in bits.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from clickcast.llm.components import connected_components
 
 SHORT = 32
 BLOCK = 1024  # members that one row holds
+SKETCH_WORDS = 4  # of 64 bits each
 
 
 def most_apart(n: Column, other: Column, percent: int) -> Column:
@@ -29,6 +34,21 @@ def most_apart(n: Column, other: Column, percent: int) -> Column:
     return F.floor((n + other) * (100 - percent) / (100.0 + percent) + 1e-9)
 
 
+def sketch(elements: Column) -> Column:
+    """Parity bits of a set of 64-bit hashes, as an array of longs."""
+    def word(number: int) -> Column:
+        def flip(bits: Column, h: Column) -> Column:
+            one = F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))
+            return F.when(F.shiftrightunsigned(h, 62) == number, bits.bitwiseXOR(one)).otherwise(bits)
+        return F.aggregate(elements, F.lit(0).cast("long"), flip)
+    return F.array(*[word(i) for i in range(SKETCH_WORDS)])
+
+
+def bits_apart(a: Column, b: Column) -> Column:
+    """In how many bits two sketches differ, and so in how many elements their sets do at least."""
+    return reduce(Column.__add__, [F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(SKETCH_WORDS)])
+
+
 def shared_lists(members: DataFrame, keys: list[str], condition: str = "true") -> DataFrame:
     """Rows of ``members`` whose ``keys`` another id has too. A column linked, if any, can serve in ``condition``."""
     linked = F.min("linked") if "linked" in members.columns else F.min(F.lit(True))
@@ -38,9 +58,9 @@ def shared_lists(members: DataFrame, keys: list[str], condition: str = "true") -
 
 
 def short_pairs(rows: DataFrame, keys: list[str], percent: int) -> DataFrame:
-    """Pairs (id, leader) of each short list whose sizes, and places of the shared element, allow the similarity."""
+    """Pairs (id, leader) of each short list whose sizes, places of the shared element and sketches allow the similarity."""
     place = F.col("at") if "at" in rows.columns else F.lit(0)
-    lists = rows.groupBy(*keys).agg(F.collect_set(F.struct("id", "n", place.alias("at"))).alias("all"))
+    lists = rows.groupBy(*keys).agg(F.collect_set(F.struct("id", "n", place.alias("at"), "sketch")).alias("all"))
     lists = lists.select(F.array_sort("all").alias("all")).distinct()  # one passage gives many equal lists
     pairs = F.flatten(F.transform("all", lambda a: F.transform(
         F.filter("all", lambda b: possible(a, b, percent)), lambda b: F.struct(a["id"].alias("id"), b["id"].alias("leader")))))
@@ -49,14 +69,15 @@ def short_pairs(rows: DataFrame, keys: list[str], percent: int) -> DataFrame:
 
 def possible(a: Column, b: Column, percent: int) -> Column:
     unlike = F.abs(a["n"] - a["at"] - b["n"] + b["at"]) + F.abs(a["at"] - b["at"])
-    return (a["id"] < b["id"]) & (unlike <= most_apart(a["n"], b["n"], percent))
+    most = most_apart(a["n"], b["n"], percent)
+    return (a["id"] < b["id"]) & (unlike <= most) & (bits_apart(a["sketch"], b["sketch"]) <= most)
 
 
 def block_pairs(rows: DataFrame, keys: list[str], percent: int) -> DataFrame:
     """The same as ``short_pairs`` for lists too long for one row: each member meets blocks of the others."""
     place = F.col("at") if "at" in rows.columns else F.lit(0)
     count = F.ceil(F.col("members") / BLOCK)
-    rows = rows.select(*keys, count.alias("blocks"), F.struct("id", "n", place.alias("at")).alias("one"))
+    rows = rows.select(*keys, count.alias("blocks"), F.struct("id", "n", place.alias("at"), "sketch").alias("one"))
     blocks = (rows.withColumn("block", F.pmod(F.xxhash64("one.id"), "blocks")).groupBy(*keys, "block")
               .agg(F.collect_set("one").alias("others")))
     met = rows.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).join(blocks, [*keys, "block"])
@@ -64,11 +85,12 @@ def block_pairs(rows: DataFrame, keys: list[str], percent: int) -> DataFrame:
     return met.select(F.col("one.id").alias("id"), F.explode(others["id"]).alias("leader")).distinct()
 
 
-def linked_groups(rows: DataFrame, compare: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def linked_groups(rows: DataFrame, sketches: DataFrame, compare: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """(node, component) for every set that is similar to another one.
 
     ``rows`` has distinct (key, id, n) and maybe at, the place of the key in
-    the sorted set: similar sets share a key. ``compare`` takes (group, id,
+    the sorted set: similar sets share a key. ``sketches`` has one (id, sketch)
+    for each of them. ``compare`` takes (group, id,
     leader) and adds n and leader_n (the sizes), common (elements in both) and
     more (the elements of id that the leader lacks).
     """
@@ -79,7 +101,7 @@ def linked_groups(rows: DataFrame, compare: Callable[[DataFrame], DataFrame], pe
     keys, pairs, edges, short = ["group", "key"], [], [], SHORT
     while True:
         counts = rows.groupBy(*keys).agg(F.count("*").alias("members"))
-        counted = rows.join(counts, keys).checkpoint()
+        counted = rows.join(counts, keys).join(sketches, "id").checkpoint()
         pairs.append(short_pairs(counted.filter(F.col("members") <= min(short, BLOCK)), keys, percent))
         if short > BLOCK:
             pairs.append(block_pairs(counted.filter((F.col("members") > BLOCK) & (F.col("members") <= short)), keys, percent))
@@ -96,10 +118,14 @@ def linked_groups(rows: DataFrame, compare: Callable[[DataFrame], DataFrame], pe
 
         least = F.ceil(F.col("n") * percent / 100.0 - 1e-9)
         most = F.floor(F.col("common") * (100 + percent) / float(percent) + 1e-9) - F.col("n")
-        smaller = (compared.filter("NOT linked").filter(most >= least)
-                   .select("group", "id", F.explode(F.sequence(least, most)).alias("n")))
-        pairs.append(smaller.join(compared.select("group", "n", F.col("id").alias("leader")), ["group", "n"])
-                     .filter("id != leader").select(F.least("id", "leader").alias("id"), F.greatest("id", "leader").alias("leader")))
+        sized = compared.select("group", "id", "n", "linked", least.alias("least"), most.alias("most")).join(sketches, "id")
+        smaller = (sized.filter("NOT linked AND most >= least")
+                   .select("group", "id", F.col("n").alias("size"), "sketch", F.explode(F.sequence("least", "most")).alias("n")))
+        others = sized.select("group", "n", F.col("id").alias("leader"), F.col("sketch").alias("other"))
+        alike = bits_apart(smaller["sketch"], others["other"]) <= most_apart(smaller["size"], others["n"], percent)
+        met = smaller.join(others, (smaller["group"] == others["group"]) & (smaller["n"] == others["n"])
+                           & (smaller["id"] != others["leader"]) & alike)
+        pairs.append(met.select(F.least("id", "leader").alias("id"), F.greatest("id", "leader").alias("leader")))
         # In an order that puts what the leader lacks first, two similar sets share one of so many first elements,
         # or else only elements that the leader has too.
         first = (F.col("n") - F.ceil(F.col("n") * percent / 100.0 - 1e-9) + 1).cast("int")

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickcast.llm.grouping import linked_groups, shared_lists
+from clickcast.llm.grouping import SKETCH_WORDS, linked_groups, shared_lists
 from clickcast.session import ensure_checkpoint_dir
 
 U64 = np.uint64
@@ -110,6 +110,12 @@ def fragment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, dtype=np.uint64)
 
 
+def parity_sketch(grams: np.ndarray) -> np.ndarray:
+    """The set's sketch as ``grouping`` compares it: each n-gram flips one bit."""
+    bits = np.bincount((grams >> U64(32)) % U64(64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
 def overlap(a: np.ndarray, b: np.ndarray) -> int:
     """Common n-grams of two sorted sets: partial counts over the fragments, summed."""
     cuts = (np.arange(1, PARTIAL, dtype=np.uint64) * U64((1 << 64) // PARTIAL))
@@ -134,8 +140,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
             sets = [ngram_set(t, words) for t in batch["text"]]
             yield pd.DataFrame({"id": batch["id"], "n": [len(s) for s in sets],
                                 "x": [int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets],
-                                "y": [int(mix(s * STEP).sum(dtype=np.uint64).view(np.int64)) for s in sets]})
-    sets = texts.mapInPandas(digests, "id long, n long, x long, y long").checkpoint()
+                                "y": [int(mix(s * STEP).sum(dtype=np.uint64).view(np.int64)) for s in sets],
+                                "sketch": [parity_sketch(s) for s in sets]})
+    sets = texts.mapInPandas(digests, "id long, n long, x long, y long, sketch array<long>").checkpoint()
     equal = sets.filter("n > 0").groupBy("n", "x", "y").agg(F.min("id").alias("same"))
     same = sets.join(equal, ["n", "x", "y"]).select("id", "n", "same").checkpoint()  # the first document with an equal set
 
@@ -153,7 +160,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     rows = (shared_lists(members, ["key"]).join(first.filter("id = same").select("id").distinct(), "id")
             .select("key", "id", "n").distinct().checkpoint())
     known = texts.join(rows.select("id").distinct(), "id").dropDuplicates(["id"]).checkpoint()
-    found = linked_groups(rows, lambda pairs: compare(pairs, known, words), percent)
+    sketches = sets.select("id", "sketch").dropDuplicates(["id"])
+    found = linked_groups(rows, sketches, lambda pairs: compare(pairs, known, words), percent)
     return (sets.select("id", "n").join(first.distinct(), "id", "left")
             .join(found.withColumnRenamed("node", "same"), "same", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clickcast.llm import components, grouping, ngram_join
 from clickcast.session import ensure_checkpoint_dir
@@ -58,6 +59,11 @@ def test_groups_equal_brute_force(spark, monkeypatch, words, percent, seed, shor
     assert len(out) == len(rows)
 
 
+def sketches(spark, sets):
+    known = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "id long, a array<long>")
+    return known.select("id", grouping.sketch(F.transform("a", lambda x: F.xxhash64(x))).alias("sketch"))
+
+
 def compared_sets(spark, sets, pairs_seen):
     """A ``compare`` for ``linked_groups`` over plain sets that also notes how many pairs it gets."""
     known = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "id long, a array<long>")
@@ -76,7 +82,8 @@ def test_sets_with_little_of_a_large_leader_are_not_paired(spark):
     rows = [(key, i, len(s)) for i, s in sets.items() for key in s if sum(key in x for x in sets.values()) > 1]
     seen = []
     ensure_checkpoint_dir(spark)
-    found = grouping.linked_groups(spark.createDataFrame(rows, "key long, id long, n long"), compared_sets(spark, sets, seen), 80)
+    rows = spark.createDataFrame(rows, "key long, id long, n long")
+    found = grouping.linked_groups(rows, sketches(spark, sets), compared_sets(spark, sets, seen), 80)
     assert {r.node: r.component for r in found.collect()} == {7: 7, 101: 7}
     assert sum(seen) < 500
 
@@ -94,12 +101,28 @@ def test_long_lists_are_paired_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(grouping, "short_pairs", noted)
     ensure_checkpoint_dir(spark)
     rows = spark.createDataFrame([(key, i, len(s)) for i, s in sets.items() for key in s], "key long, id long, n long")
-    found = {r.node: r.component for r in grouping.linked_groups(rows, compared_sets(spark, sets, []), 75).collect()}
+    found = grouping.linked_groups(rows, sketches(spark, sets), compared_sets(spark, sets, []), 75).collect()
+    found = {r.node: r.component for r in found}
     alike = {(a, b) for a in sets for b in sets if a != b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
     assert max(in_one_row) <= 5
     assert set(found) == {a for a, _ in alike} and all(found[a] == found[b] for a, b in alike)
 
 
+def test_sketches_differ_in_no_more_bits_than_their_sets_in_elements(spark):
+    rng = random.Random(8)
+    sets = []
+    for size in (0, 1, 5, 40, 300):
+        a = {rng.getrandbits(64) - (1 << 63) for _ in range(size)}
+        b = set(list(a)[size // 3:]) | {rng.getrandbits(64) - (1 << 63) for _ in range(rng.randrange(1, 40))}
+        sets.append((list(a), list(b), len(a ^ b)))
+    apart = grouping.bits_apart(grouping.sketch(F.col("a")), grouping.sketch(F.col("b")))
+    rows = spark.createDataFrame(sets, "a array<long>, b array<long>, apart int").select("apart", apart.alias("bits")).collect()
+    assert all(0 < r.bits <= r.apart for r in rows)
+    for a, b, n in sets:
+        x, y = (ngram_join.parity_sketch(np.array(s, dtype=np.int64).view(np.uint64)) for s in (a, b))
+        assert 0 < sum(bin(int(v) & (1 << 64) - 1).count("1") for v in x ^ y) <= n
+
+
 def test_empty_table_and_repeated_rows(spark):
     schema = "doc_id long, text string"
     assert ngram_join.similar_groups(spark.createDataFrame([], schema)).count() == 0
