@@ -27,6 +27,7 @@ from clickcast.llm.components import connected_components
 SHORT = 32
 BLOCK = 1024  # members that one row holds
 SKETCH_WORDS = 4  # of 64 bits each
+FEW_PAIRS = 1 << 19  # whose ids, at most a million longs, every executor can hold
 
 
 def most_apart(n: Column, other: Column, percent: int) -> Column:
@@ -85,6 +86,18 @@ def block_pairs(rows: DataFrame, keys: list[str], percent: int) -> DataFrame:
     return met.select(F.col("one.id").alias("id"), F.explode(others["id"]).alias("leader")).distinct()
 
 
+def named_in(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """``known`` (id and what belongs to it) for a join with ``pairs`` (id, leader).
+
+    While the pairs are few, rows that none of them names are left out before
+    anything moves. With more pairs all rows are returned.
+    """
+    if pairs.count() > FEW_PAIRS:
+        return known
+    ids = pairs.select(F.explode(F.array("id", "leader")).alias("id")).distinct()
+    return known.join(F.broadcast(ids), "id", "left_semi")
+
+
 def linked_groups(rows: DataFrame, sketches: DataFrame, compare: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """(node, component) for every set that is similar to another one.
 
@@ -96,7 +109,7 @@ def linked_groups(rows: DataFrame, sketches: DataFrame, compare: Callable[[DataF
     """
     def judged(pairs: DataFrame) -> DataFrame:
         union = F.col("n") + F.col("leader_n") - F.col("common")
-        return compare(pairs).withColumn("linked", F.col("common") * 100 >= union * percent)
+        return compare(pairs.checkpoint()).withColumn("linked", F.col("common") * 100 >= union * percent)
     rows = rows.withColumn("group", F.lit(0).cast("long")).checkpoint()
     keys, pairs, edges, short = ["group", "key"], [], [], SHORT
     while True:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickcast.llm.grouping import linked_groups, shared_lists, sketch
+from clickcast.llm.grouping import linked_groups, named_in, shared_lists, sketch
 from clickcast.session import ensure_checkpoint_dir
 
 WORDS = 5
@@ -91,8 +91,9 @@ def matching_lines(lines: DataFrame, percent: int) -> DataFrame:
     sketches = known.select("id", sketch(F.col("grams")).alias("sketch")).checkpoint()
 
     def compare(pairs: DataFrame) -> DataFrame:
-        others = known.select(F.col("id").alias("leader"), F.col("grams").alias("others"))
-        return pairs.join(known, "id").join(others, "leader").select(
+        met = named_in(pairs, known)
+        others = met.select(F.col("id").alias("leader"), F.col("grams").alias("others"))
+        return pairs.join(met, "id").join(others, "leader").select(
             "group", "id", "leader", F.size("grams").cast("long").alias("n"), F.size("others").cast("long").alias("leader_n"),
             F.size(F.array_intersect("grams", "others")).alias("common"), F.array_except("grams", "others").alias("more"))
     return linked_groups(rows, sketches, compare, percent)

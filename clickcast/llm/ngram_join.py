@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickcast.llm.grouping import SKETCH_WORDS, linked_groups, shared_lists
+from clickcast.llm.grouping import SKETCH_WORDS, linked_groups, named_in, shared_lists
 from clickcast.session import ensure_checkpoint_dir
 
 U64 = np.uint64
@@ -180,6 +180,7 @@ def compare(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
                 more = np.setdiff1d(a, b, assume_unique=True).view(np.int64)
                 rows.append((group, doc, leader, len(a), len(b), overlap(a, b), more))
             yield pd.DataFrame(rows, columns=["group", "id", "leader", "n", "leader_n", "common", "more"])
+    texts = named_in(pairs, texts)
     return (pairs.join(texts, "id")
             .join(texts.select(F.col("id").alias("leader"), F.col("text").alias("other")), "leader")
             .select("group", "id", "leader", "text", "other")

@@ -49,9 +49,11 @@ def brute_force(rows, words, percent):
     return {d: (len(sets[d]), top(d)) for d in sets}
 
 
-@pytest.mark.parametrize(("words", "percent", "seed", "short"), [(3, 90, 4, 12), (5, 80, 5, 2), (3, 80, 6, 2), (3, 90, 7, 2)])
-def test_groups_equal_brute_force(spark, monkeypatch, words, percent, seed, short):
+@pytest.mark.parametrize(("words", "percent", "seed", "short", "few"),
+                         [(3, 90, 4, 12, 0), (5, 80, 5, 2, 1 << 19), (3, 80, 6, 2, 100), (3, 90, 7, 2, 1 << 19)])
+def test_groups_equal_brute_force(spark, monkeypatch, words, percent, seed, short, few):
     monkeypatch.setattr(grouping, "SHORT", short)  # more lists go through a leader
+    monkeypatch.setattr(grouping, "FEW_PAIRS", few)
     rows = made_up_copies(seed)
     docs = spark.createDataFrame(rows, "doc_id long, text string, n long")
     out = ngram_join.similar_groups(docs, words, percent).collect()
