@@ -126,6 +126,4 @@ DROPPED_DAILY = [n for n, _ in C.daily_key_count_specs() + C.daily_pair_count_sp
 def feature_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count feature table without its daily key and daily pair counts."""
     table = count_feature_table(spark, data_dir)
-    keep = ["instance_id"] + [n for n, _ in C.key_count_specs() + C.pair_count_specs()] \
-        + list(C.daily_share_columns())
-    return table.select(*keep)
+    return table.drop(*DROPPED_DAILY)

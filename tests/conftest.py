@@ -1,3 +1,4 @@
+import datetime
 import math
 import os
 import tempfile
@@ -53,6 +54,8 @@ def _norm(v):
         return None
     if v is pd.NaT:
         return None
+    if type(v) is datetime.date:
+        return pd.Timestamp(v)
     try:
         if pd.isna(v):
             return None
