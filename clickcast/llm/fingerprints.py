@@ -1,13 +1,13 @@
 """Document fingerprints by consistent weighted sampling.
 
 A document is a set of five-word shingles weighted by how often they occur. A
-shingle that occurs w times stands for w numbered terms of weight one, so two
-documents share the smaller of its weights in terms, and the Jaccard
-similarity of the terms is the documents' generalised Jaccard similarity (sum
-of the smaller weights over sum of the larger). Terms are dealt over ``BINS``
-by hash and each bin keeps its lowest: two documents agree on it with the
-probability of that similarity, and every term is hashed once and not once per
-sample.
+shingle's weight is dealt over ``BINS`` one by one, from the bin that its hash
+names, so equal shingles of two documents share the smaller weight bin by bin. In each bin
+every shingle draws a sample from gamma variables that hang on the shingle
+and the bin only, and the least one stays. Two documents agree on a bin with
+the probability of their generalised Jaccard similarity there: sum of the
+smaller weights over sum of the larger. A shingle that occurs once draws once,
+not once per sample.
 """
 
 from __future__ import annotations
@@ -21,10 +21,29 @@ BINS = 64
 WORDS = 5
 
 
+def uniform(bits: Column, shift: int, width: int) -> Column:
+    """A number between 0 and 1, both excluded, from ``width`` bits of a hash."""
+    return (F.shiftrightunsigned(bits, shift).bitwiseAND((1 << width) - 1) + 0.5) / float(1 << width)
+
+
+def weighted_sample(weight: Column, *term: str) -> Column:
+    """Logarithm of a term's sample: the least one of a set is the term's with a probability in proportion to its weight.
+
+    r and c are gamma variables of shape 2. The weight is rounded down to a power of exp(r), shifted at random, so two
+    weights of a term give the same sample unless such a step lies between them.
+    """
+    first, second = F.xxhash64(*term), F.xxhash64(*term, F.lit(1))
+    c = -F.log(uniform(first, 0, 32) * uniform(first, 32, 32))
+    r = -F.log(uniform(second, 0, 21) * uniform(second, 21, 21))
+    shift = uniform(second, 42, 21)
+    step = F.floor(F.log(weight) / r + shift)
+    return F.log(c) - r * (step - shift + 1)
+
+
 def fingerprint_codes(texts: DataFrame, keys: list[str], text_col: str = "text") -> DataFrame:
     """One row per distinct ``keys`` with ``codes``: the sorted samples of its text.
 
-    A code holds the bin in its upper and 16 bits of the sample's hash in its
+    A code holds the bin in its upper and 16 bits of a hash of the bin's sample in its
     lower part. Texts of fewer than five words are one shingle; null counts
     as empty, and empty texts share one code. Rows with equal keys count as
     one longer document, so keys should name rows.
@@ -34,10 +53,12 @@ def fingerprint_codes(texts: DataFrame, keys: list[str], text_col: str = "text")
             .filter(F.col("_at") <= F.greatest(F.size("_words") - WORDS, F.lit(0))))
     shingle = F.xxhash64(*[F.get("_words", F.col("_at") + i) for i in range(WORDS)])
     weighted = rows.select(*keys, shingle.alias("_term")).groupBy(*keys, "_term").agg(F.count("*").alias("_weight"))
-    terms = weighted.select(*keys, "_term", F.explode(F.sequence(F.lit(1), F.col("_weight"))).alias("_number"))
-    samples = (terms.select(*keys, F.xxhash64("_term", "_number").alias("_hash"))
-               .groupBy(*keys, F.pmod(F.shiftrightunsigned("_hash", 32), F.lit(BINS)).alias("_bin")).agg(F.min("_hash").alias("_least")))
-    code = (F.shiftleft("_bin", 16) + F.col("_least").bitwiseAND((1 << 16) - 1)).cast("int")
+    nth = F.explode(F.sequence(F.lit(0), F.least("_weight", F.lit(BINS)) - 1)).alias("_nth")
+    dealt = weighted.select(*keys, "_term", "_weight", nth).select(
+        *keys, "_term", F.pmod(F.pmod("_term", F.lit(BINS)) + F.col("_nth"), F.lit(BINS)).cast("int").alias("_bin"),
+        (F.floor((F.col("_weight") - 1 - F.col("_nth")) / BINS) + 1).alias("_weight"))
+    samples = dealt.groupBy(*keys, "_bin").agg(F.min(weighted_sample(F.col("_weight"), "_term", "_bin")).alias("_least"))
+    code = (F.shiftleft("_bin", 16) + F.xxhash64("_least").bitwiseAND((1 << 16) - 1)).cast("int")
     return samples.groupBy(*keys).agg(F.sort_array(F.collect_list(code)).alias("codes"))
 
 

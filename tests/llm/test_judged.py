@@ -102,6 +102,15 @@ def test_fingerprints_estimate_generalised_jaccard(spark):
     assert abs(errors.mean()) < 0.03 and np.abs(errors).max() < 0.3
 
 
+def test_samples_of_weighted_terms_agree_as_often_as_their_generalised_jaccard(spark):
+    weights = {"a": (3, 9), "b": (5, 1), "c": (0, 4), "d": (8, 8)}
+    rows = [(draw, side, term, w[side]) for draw in range(4000) for term, w in weights.items() for side in (0, 1) if w[side]]
+    least = (spark.createDataFrame(rows, "draw int, side int, term string, weight long").groupBy("draw").pivot("side", [0, 1])
+             .agg(F.min(fingerprints.weighted_sample(F.col("weight"), "term", "draw"))))
+    agreed = least.filter(F.col("0") == F.col("1")).count() / 4000
+    assert agreed == pytest.approx(sum(map(min, weights.values())) / sum(map(max, weights.values())), abs=0.03)
+
+
 def test_fingerprints_weigh_passages_repeated_hundreds_of_times(spark):
     rng = random.Random(4)
     rows, want = [], []
