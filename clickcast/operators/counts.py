@@ -1,12 +1,12 @@
 """Traffic counts and shares attached to every click.
 
-Each count is ``groupBy(keys).count()`` joined back to the clicks on the same
-keys (an aggregate-join). Coarse counts are summed from finer counts instead
-of rescanning the clicks. The aggregate is partially combined before its
-shuffle, and the join is planned at run time: adaptive execution broadcasts
-the small aggregates of low-cardinality keys such as gender or day and
-shuffles the large ones, splitting a hot key's partition when it is skewed.
-No count is computed with a window over a key, which would put all clicks
+A count's keys are entities (user, item, shop, brand, city, category), which
+have many values, and coded levels and the day, which have few. Every entity, or pair of them, gets one
+table of all its counts, with those per level and day in small maps. So the
+clicks are joined once per entity and not once per count. The aggregates are partially combined before
+each shuffle, and the joins are planned at run time: adaptive execution
+broadcasts small tables and splits a hot key's partition.
+No count is computed with a window over clicks, which would put all clicks
 of a value such as one gender into a single task.
 
 A click whose key is null belongs to no group, so its count is null.
@@ -14,84 +14,87 @@ A click whose key is null belongs to no group, so its count is null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickcast.operators.joins import join_null_safe
+
 USER_KEYS = ["user_id", "user_star_level", "user_occupation_id", "user_age_level", "user_gender_id"]
+LEVEL_KEYS = USER_KEYS[1:]  # coded integers with few values
 ITEM_KEYS = ["shop_id", "item_brand_id", "item_city_id", "item_id", "first_category"]
 COUNT_KEYS = USER_KEYS + ITEM_KEYS
 USER_ITEM_PAIRS = [(a, b) for a in USER_KEYS for b in ITEM_KEYS]
 DAY = "day_number"
 
 
-def count_sources(specs: list[tuple[str, list[str]]]) -> dict[str, str | None]:
-    """For each count, the finer count it is summed from, or None to count rows.
-
-    A count whose keys are a strict subset of another count's keys is the sum
-    of that count over the extra keys (clicks per user = clicks per (day,
-    user) summed over days). The finer count with the fewest keys is chosen,
-    so whole-log counts roll up from daily counts and daily key counts from
-    daily pair counts. Only the finest counts scan the clicks.
-    """
-    sources: dict[str, str | None] = {}
-    for name, keys in specs:
-        finer = [(len(other), i, other_name) for i, (other_name, other) in enumerate(specs)
-                 if set(keys) < set(other)]
-        sources[name] = min(finer)[2] if finer else None
-    return sources
+NO_DAY = -(1 << 30)  # no date has this day number
+DAY_STEP = 1 << 32  # so that a day and a coded level make one number
 
 
-def count_tables(df: DataFrame, specs: list[tuple[str, list[str]]]) -> dict[str, DataFrame]:
-    """name -> (keys..., name): the number of rows of ``df`` per key value.
+def attach_level_counts(out: DataFrame, df: DataFrame, specs: list[tuple[str, list[str]]]) -> DataFrame:
+    """``out`` with counts of ``df`` over coded levels and days only, all in one join.
 
-    Counts are rolled up from finer counts where possible (see
-    :func:`count_sources`). A finer count used by several coarser ones is
-    the same plan in each, so its shuffle runs once and is reused. A null
-    key value forms its own group in the finer count, so the sums stay exact.
+    Together these have few values, so all counts come from one small table
+    with a row per combination.
     """
-    keys_of = dict(specs)
-    sources = count_sources(specs)
-    tables: dict[str, DataFrame] = {}
+    levels = sorted({k for _, keys in specs for k in keys})
+    cells = df.groupBy(*levels).agg(F.count("*").alias("_clicks"))
+    counts = {name: F.when(reduce(Column.__and__, [F.col(k).isNotNull() for k in keys]), F.sum("_clicks").over(Window.partitionBy(*keys)))
+              for name, keys in specs}
+    return join_null_safe(out, cells.select(*levels, *[c.alias(name) for name, c in counts.items()]), levels)
+
 
-    def table(name: str) -> DataFrame:
-        if name not in tables:
-            source = sources[name]
-            if source is None:
-                agg = df.groupBy(*keys_of[name]).agg(F.count(F.lit(1)).alias(name))
-            else:
-                agg = table(source).groupBy(*keys_of[name]).agg(F.sum(source).cast("bigint").alias(name))
-            tables[name] = agg
-        return tables[name]
+def entity_counts(df: DataFrame, entity: list[str], levels: list[str | None], daily: bool) -> DataFrame:
+    """One row per ``entity`` with a map, counts_0 and on, for each of ``levels``.
 
-    for name, _ in specs:
-        table(name)
-    return tables
+    None stands for the entity's clicks of any level. The map leads from a day
+    and a value of the level (see ``place``) to the clicks of that day and of
+    all days. Without ``daily`` all days are one. Its size doesn't grow with the clicks.
+    """
+    values = F.array(*[F.lit(0).cast("long") if level is None else F.col(level).cast("long") for level in levels])
+    rows = df.dropna(subset=entity).select(*entity, day_of(daily).alias("_day"), F.posexplode(values).alias("_level", "_value"))
+    kind = [*entity, "_level", "_value"]
+    counts = (rows.filter("_value IS NOT NULL").groupBy(*kind, "_day").agg(F.count("*").alias("_clicks"))
+              .groupBy(*kind).agg(F.collect_list(F.struct("_day", "_clicks")).alias("_days"), F.sum("_clicks").alias("_all")))
+    entries = F.transform("_days", lambda d: F.struct(place(d["_day"], F.col("_value")), F.struct(d["_clicks"].alias("day"), F.col("_all").alias("all"))))
+    of_level = [F.flatten(F.collect_list(F.when(F.col("_level") == i, F.col("_entries")))) for i in range(len(levels))]
+    return (counts.select(*entity, "_level", entries.alias("_entries")).groupBy(*entity)
+            .agg(*[F.map_from_entries(e).alias(f"counts_{i}") for i, e in enumerate(of_level)]))
 
 
-# Entity ids from the most to the fewest distinct values in a click log. A
-# count keyed by one of them is too large to broadcast at scale.
-ENTITY_KEYS = ["user_id", "item_id", "shop_id", "item_brand_id", "item_city_id"]
+def day_of(daily: bool) -> Column:
+    return F.coalesce(F.col(DAY), F.lit(NO_DAY)) if daily else F.lit(NO_DAY)
 
 
-def join_order(spec: tuple[str, list[str]]) -> tuple:
-    """Sort key putting counts over the largest entities first."""
-    _, keys = spec
-    return tuple(-int(k in keys) for k in ENTITY_KEYS) + (-len(keys),)
+def place(day: Column, value: Column) -> Column:
+    return day.cast("long") * DAY_STEP + value
 
 
 def attach_counts(df: DataFrame, specs: list[tuple[str, list[str]]]) -> DataFrame:
     """Add one column per (name, keys): the number of rows sharing those keys.
 
-    Left joins are never reordered by the optimizer, and a join that
-    shuffles the clicks moves every count column attached so far. Counts
-    keyed by large entities, which are joined with a shuffle, are therefore
-    attached first, and the small, broadcast ones last. Callers select the
-    columns by name.
+    All counts of an entity (an item, or a user and a shop) come with one join, whatever
+    levels and days they are split by. Callers select the columns by name.
     """
-    tables = count_tables(df, specs)
+    entities: dict[tuple[str, ...], list[tuple[str, list[str]]]] = {}
+    for name, keys in specs:
+        entities.setdefault(tuple(k for k in keys if k not in (DAY, *LEVEL_KEYS)), []).append((name, keys))
     out = df
-    for name, keys in sorted(specs, key=join_order):
-        out = out.join(tables[name], keys, "left")
+    for entity, wanted in sorted(entities.items(), key=lambda e: -len(e[0])):
+        if not entity:
+            out = attach_level_counts(out, df, wanted)
+            continue
+        level_of = {name: next((k for k in keys if k in LEVEL_KEYS), None) for name, keys in wanted}
+        levels = list(dict.fromkeys(level_of.values()))
+        daily = any(DAY in keys for _, keys in wanted)
+        found = [F.col(f"counts_{i}")[place(day_of(daily), F.lit(0) if level is None else F.col(level))] for i, level in enumerate(levels)]
+        columns = []
+        for name, keys in wanted:
+            clicks = found[levels.index(level_of[name])]
+            columns.append((F.when(F.col(DAY).isNotNull(), clicks["day"]) if DAY in keys else clicks["all"]).alias(name))
+        out = out.join(entity_counts(df, list(entity), levels, daily), list(entity), "left").select(*out.columns, *columns)
     return out
 
 

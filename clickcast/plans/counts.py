@@ -113,8 +113,8 @@ def count_features(base: DataFrame) -> DataFrame:
 def count_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and shares per click over the log stacked with score set B.
 
-    The narrow count input is stored once; the 71 aggregates then each read
-    their own columns of it.
+    The narrow count input is stored once; the table of each entity then reads
+    its own columns of it.
     """
     base = materialize(spark, count_base(inputs.stacked_log(spark, data_dir)), "count-base")
     return count_features(base)
