@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickcast.config import DEFAULT_CONFIG, ClickLogConfig
@@ -70,6 +70,15 @@ class SecondRequest:
     same_second_distinct: bool = False
 
 
+def up_to(total: Column, ordered: WindowSpec, offset: int) -> Column:
+    """``total`` from the start of the group to ``offset`` seconds from the row's own.
+
+    Such a frame only grows from row to row. One with two moving ends is
+    summed anew for each row, so counts between two offsets are differences.
+    """
+    return F.coalesce(total.over(ordered.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
+
+
 def second_table(base: DataFrame, tag: str, req: SecondRequest,
                  cfg: ClickLogConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per-second statistics of one group, keyed by (group keys, t).
@@ -107,7 +116,7 @@ def second_table(base: DataFrame, tag: str, req: SecondRequest,
     if req.ranges:
         ordered = Window.partitionBy(*keys).orderBy(T)
         for name, (lo, hi) in req.ranges.items():
-            cols[f"rng_{name}"] = F.coalesce(F.sum("p").over(ordered.rangeBetween(lo, hi)), F.lit(0))
+            cols[f"rng_{name}"] = up_to(F.sum("p"), ordered, hi) - up_to(F.sum("p"), ordered, lo - 1)
     out = agg.withColumns(cols)
     for prefix in ("all_", "day_"):
         if f"{prefix}b" in cols:
