@@ -4,12 +4,14 @@ Every feature here is a function of how many of a user's clicks (optionally
 restricted to one item, shop, category or brand) fall before, at and after a
 click's second. The clicks are therefore first reduced to one row per
 (group keys, second) holding the number of clicks in that second and the
-smallest and largest click id, with map-side partial aggregation before the
-shuffle. The window functions then run on that reduced table, where a group
-holds at most one row per second of the log's span, however many clicks a
-hot user or item has. The per-second results are joined back to the clicks
-by (group keys, second); adaptive execution broadcasts small lookups and
-splits skewed join partitions.
+smallest and largest click id. The window functions then run on that reduced
+table, where a group holds at most one row per second of the log's span,
+however many clicks a hot user or item has.
+
+Every group lies within one user. So the clicks are dealt out by user once,
+and each second takes its clicks along through the windows of all groups. Only
+the few users who would fill a task by themselves have their clicks spread by
+all keys of each group, and joined with the per-second results.
 
 Notation for a group of ``n`` clicks: ``b``, ``p`` and ``a`` are the clicks
 strictly before, at (self included) and strictly after the click's second;
@@ -19,6 +21,7 @@ the average rank is ``r = b + (p + 1) / 2``.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -28,6 +31,8 @@ from clickcast.functions.levels import category_level
 from clickcast.functions.time import local_day_number
 
 T = "t"
+TASK_CLICKS = 150_000  # a task sorts its clicks many times over, and each sort takes memory
+HOT_CLICKS = 100_000  # of one user
 
 # Short tags of the grouping keys used across the sequence features. Every
 # group also includes user_id.
@@ -80,13 +85,14 @@ def up_to(total: Column, ordered: WindowSpec, offset: int) -> Column:
 
 
 def second_table(base: DataFrame, tag: str, req: SecondRequest,
-                 cfg: ClickLogConfig = DEFAULT_CONFIG) -> DataFrame:
+                 cfg: ClickLogConfig = DEFAULT_CONFIG, carried: list[str] | None = None) -> DataFrame:
     """Per-second statistics of one group, keyed by (group keys, t).
 
     Columns are prefixed with ``{tag}__``: ``p`` (clicks in the second),
     ``first_id``/``last_id``, and for the all-days (``all_``) and same-day
     (``day_``) windows ``b``, ``a``, ``n``, ``prev_t``, ``next_t``, plus one
-    column per requested range frame.
+    column per requested range frame. The columns ``carried`` of a second's
+    clicks are kept in an array, clicks.
     """
     keys = GROUP_KEYS[tag]
     aggs = [F.count(F.lit(1)).alias("p"),
@@ -94,6 +100,8 @@ def second_table(base: DataFrame, tag: str, req: SecondRequest,
             F.max("instance_id").alias("last_id")]
     if req.same_second_distinct:  # sets of one second are small, and don't copy each row per count as countDistinct does
         aggs += [F.size(F.collect_set(c)).cast("bigint").alias(name) for name, c in SAME_SECOND_DISTINCT.items()]
+    if carried:
+        aggs.append(F.collect_list(F.struct(*carried)).alias("clicks"))
     agg = (base.groupBy(*keys, T).agg(*aggs)
            .withColumn("day_number", local_day_number(F.col(T), cfg)))
 
@@ -121,17 +129,37 @@ def second_table(base: DataFrame, tag: str, req: SecondRequest,
     for prefix in ("all_", "day_"):
         if f"{prefix}b" in cols:
             out = out.withColumn(f"{prefix}a", F.col(f"{prefix}n") - F.col(f"{prefix}b") - F.col("p"))
-    value_cols = [c for c in out.columns if c not in keys and c not in (T, "day_number")]
-    return out.select(*keys, T, *[F.col(c).alias(f"{tag}__{c}") for c in value_cols])
+    value_cols = [c for c in out.columns if c not in keys and c not in (T, "day_number", "clicks")]
+    return out.select(*keys, T, *(["clicks"] if carried else []), *[F.col(c).alias(f"{tag}__{c}") for c in value_cols])
+
+
+def with_second_columns(clicks: DataFrame, tag: str, req: SecondRequest, cfg: ClickLogConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``clicks`` with the columns of ``second_table``, without a join: each second takes its clicks along.
+
+    Nothing moves if the clicks are dealt out by user.
+    """
+    keys = [*GROUP_KEYS[tag], T]
+    table = second_table(clicks, tag, req, cfg, [name for name in clicks.columns if name not in keys])
+    in_group = reduce(Column.__and__, [F.col(k).isNotNull() for k in keys])
+    found = [F.when(in_group, F.col(name)).alias(name) for name in table.columns if name not in (*keys, "clicks")]
+    return table.select(*keys, *found, F.inline("clicks"))
 
 
 def attach_second_tables(base: DataFrame, requests: dict[str, SecondRequest],
-                         cfg: ClickLogConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Left-join the per-second tables of every requested group onto the clicks."""
-    out = base
+                         cfg: ClickLogConfig = DEFAULT_CONFIG, hot_clicks: int = HOT_CLICKS) -> DataFrame:
+    """The clicks with the per-second statistics of every requested group.
+
+    Clicks of users with more than ``hot_clicks`` are joined with the
+    per-second tables, by all keys of each group.
+    """
+    hot_users = F.broadcast(base.groupBy("user_id").count().filter(F.col("count") > hot_clicks).select("user_id"))
+    tasks = max(base.sparkSession.sparkContext.defaultParallelism, base.count() // TASK_CLICKS)
+    out = base.join(hot_users, "user_id", "left_anti").repartition(tasks, "user_id")
+    hot = joined = base.join(hot_users, "user_id", "left_semi")
     for tag, req in requests.items():
-        out = out.join(second_table(base, tag, req, cfg), GROUP_KEYS[tag] + [T], "left")
-    return out
+        out = with_second_columns(out, tag, req, cfg)
+        joined = joined.join(second_table(hot, tag, req, cfg), GROUP_KEYS[tag] + [T], "left")
+    return out.unionByName(joined)
 
 
 def c(tag: str, name: str) -> Column:
