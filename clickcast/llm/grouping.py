@@ -89,13 +89,11 @@ def block_pairs(rows: DataFrame, keys: list[str], percent: int) -> DataFrame:
 def named_in(pairs: DataFrame, known: DataFrame) -> DataFrame:
     """``known`` (id and what belongs to it) for a join with ``pairs`` (id, leader).
 
-    While the pairs are few, rows that none of them names are left out before
-    anything moves. With more pairs all rows are returned.
+    While they name few ids, rows that none of them names are left out before
+    anything moves. With more of them all rows are returned.
     """
-    if pairs.count() > FEW_PAIRS:
-        return known
-    ids = pairs.select(F.explode(F.array("id", "leader")).alias("id")).distinct()
-    return known.join(F.broadcast(ids), "id", "left_semi")
+    ids = pairs.select(F.explode(F.array("id", "leader")).alias("id")).distinct().checkpoint()
+    return known if ids.count() > 2 * FEW_PAIRS else known.join(F.broadcast(ids), "id", "left_semi")
 
 
 def linked_groups(rows: DataFrame, sketches: DataFrame, compare: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:

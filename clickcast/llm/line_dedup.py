@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickcast.llm.grouping import linked_groups, named_in, shared_lists, sketch
+from clickcast.operators.joins import stored_and_sent_if_small
 from clickcast.session import ensure_checkpoint_dir
 
 WORDS = 5
@@ -67,8 +68,8 @@ def rarity_ranks(words: DataFrame) -> Column:
     return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<long>")
 
 
-def prefixes(lines: DataFrame, percent: int) -> DataFrame:
-    """Rows (key, id, n, at): each line's rarest shingles, as many as the threshold needs."""
+def rarest_shingles(lines: DataFrame, percent: int) -> DataFrame:
+    """Rows (id, n, sketch, rarest): each line's rarest shingles, as many as the threshold needs, and a sketch of all."""
     words = split_words(lines)
     ranks = rarity_ranks(words)
     low = (1 << (64 - BUCKET_BITS)) - 1
@@ -79,19 +80,18 @@ def prefixes(lines: DataFrame, percent: int) -> DataFrame:
     grams = words.select("id", F.sort_array(F.transform(shingles(), ranked)).alias("grams"))
     n = F.size("grams")
     first = F.slice("grams", F.lit(1), (n - F.ceil(n * percent / 100.0 - 1e-9) + 1).cast("int"))
-    rarest = grams.select("id", n.cast("long").alias("n"), first.alias("rarest")).checkpoint()  # it is read twice
-    return rarest.select("id", "n", F.posexplode("rarest").alias("at", "key"))
+    return grams.select("id", n.cast("long").alias("n"), sketch(F.col("grams")).alias("sketch"), first.alias("rarest"))
 
 
 def matching_lines(lines: DataFrame, percent: int) -> DataFrame:
     """(node, component) for the ids of lines that match a line with other words."""
-    rows = shared_lists(prefixes(lines, percent), ["key"]).distinct().checkpoint()
-    texts = lines.select("id", "line").join(rows.select("id").distinct(), "id").dropDuplicates(["id"])
-    known = split_words(texts).select("id", shingles().alias("grams")).checkpoint()
-    sketches = known.select("id", sketch(F.col("grams")).alias("sketch")).checkpoint()
+    rarest = rarest_shingles(lines, percent).checkpoint()
+    rows = shared_lists(rarest.select("id", "n", F.posexplode("rarest").alias("at", "key")), ["key"]).distinct().checkpoint()
+    sketches = rarest.select("id", "sketch").join(rows.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).checkpoint()
 
     def compare(pairs: DataFrame) -> DataFrame:
-        met = named_in(pairs, known)
+        texts = named_in(pairs, lines.select("id", "line")).dropDuplicates(["id"])  # only lines in a pair move
+        met = split_words(texts).select("id", shingles().alias("grams")).checkpoint()
         others = met.select(F.col("id").alias("leader"), F.col("grams").alias("others"))
         return pairs.join(met, "id").join(others, "leader").select(
             "group", "id", "leader", F.size("grams").cast("long").alias("n"), F.size("others").cast("long").alias("leader_n"),
@@ -135,7 +135,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc
     Every row and column stays, but for a column removed_lines; see ``repeated_lines`` for what counts as a
     repeat. Of a text all of whose lines are repeats only blank lines are left.
     """
-    found = repeated_lines(docs, percent, id_col, text_col)
+    found = stored_and_sent_if_small(repeated_lines(docs, percent, id_col, text_col))
     removed = found["removed"]
     text = F.when(removed.isNull(), docs[text_col]).otherwise(F.array_join(without_places(F.split(docs[text_col], "\n"), removed), "\n"))
     kept = [text.alias(c) if c == text_col else docs[c] for c in docs.columns if c != "removed_lines"]

@@ -159,9 +159,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     members = texts.mapInPandas(keys, "key long, id long, n long")
     rows = (shared_lists(members, ["key"]).join(first.filter("id = same").select("id").distinct(), "id")
             .select("key", "id", "n").distinct().checkpoint())
-    known = texts.join(rows.select("id").distinct(), "id").dropDuplicates(["id"]).checkpoint()
     sketches = sets.select("id", "sketch").dropDuplicates(["id"])
-    found = linked_groups(rows, sketches, lambda pairs: compare(pairs, known, words), percent)
+    found = linked_groups(rows, sketches, lambda pairs: compare(pairs, texts, words), percent)
     return (sets.select("id", "n").join(first.distinct(), "id", "left")
             .join(found.withColumnRenamed("node", "same"), "same", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
@@ -180,7 +179,7 @@ def compare(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
                 more = np.setdiff1d(a, b, assume_unique=True).view(np.int64)
                 rows.append((group, doc, leader, len(a), len(b), overlap(a, b), more))
             yield pd.DataFrame(rows, columns=["group", "id", "leader", "n", "leader_n", "common", "more"])
-    texts = named_in(pairs, texts)
+    texts = named_in(pairs, texts).dropDuplicates(["id"]).checkpoint()  # only texts in a pair move
     return (pairs.join(texts, "id")
             .join(texts.select(F.col("id").alias("leader"), F.col("text").alias("other")), "leader")
             .select("group", "id", "leader", "text", "other")

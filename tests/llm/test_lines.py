@@ -70,3 +70,9 @@ def test_clashing_columns_and_a_text_of_many_repeated_lines(spark):
     out = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, removed string, removed_lines int"))
     assert out.columns == ["doc_id", "text", "removed", "removed_lines"]
     assert {tuple(r) for r in out.collect()} == {(1, rows[0][1], "x", 0), (2, "the last one", "y", 60_000)}
+
+
+def test_whole_texts_do_not_move_for_few_repeated_lines(spark):
+    docs = spark.createDataFrame(made_up_docs(), "doc_id long, text string, id int")
+    plan = line_dedup.remove_repeated_lines(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
