@@ -1,13 +1,15 @@
 """Traffic counts and shares attached to every click.
 
 A count's keys are entities (user, item, shop, brand, city, category), which
-have many values, and coded levels and the day, which have few. Every entity, or pair of them, gets one
+have many values, and coded levels and the day, which have few. Counts of a
+user's clicks, by item, shop and so on, are taken where the clicks lie once
+they are dealt out by user. Every other entity gets one
 table of all its counts, with those per level and day in small maps. So the
 clicks are joined once per entity and not once per count. The aggregates are partially combined before
 each shuffle, and the joins are planned at run time: adaptive execution
 broadcasts small tables and splits a hot key's partition.
-No count is computed with a window over clicks, which would put all clicks
-of a value such as one gender into a single task.
+The few users who would fill a task by themselves are counted with such
+tables too, as a window would put all their clicks into one task.
 
 A click whose key is null belongs to no group, so its count is null.
 """
@@ -27,7 +29,8 @@ ITEM_KEYS = ["shop_id", "item_brand_id", "item_city_id", "item_id", "first_categ
 COUNT_KEYS = USER_KEYS + ITEM_KEYS
 USER_ITEM_PAIRS = [(a, b) for a in USER_KEYS for b in ITEM_KEYS]
 DAY = "day_number"
-
+TASK_CLICKS = 500_000
+HOT_CLICKS = 100_000  # of one user
 
 NO_DAY = -(1 << 30)  # no date has this day number
 DAY_STEP = 1 << 32  # so that a day and a coded level make one number
@@ -56,10 +59,11 @@ def entity_counts(df: DataFrame, entity: list[str], levels: list[str | None], da
     values = F.array(*[F.lit(0).cast("long") if level is None else F.col(level).cast("long") for level in levels])
     rows = df.dropna(subset=entity).select(*entity, day_of(daily).alias("_day"), F.posexplode(values).alias("_level", "_value"))
     kind = [*entity, "_level", "_value"]
-    counts = (rows.filter("_value IS NOT NULL").groupBy(*kind, "_day").agg(F.count("*").alias("_clicks"))
-              .groupBy(*kind).agg(F.collect_list(F.struct("_day", "_clicks")).alias("_days"), F.sum("_clicks").alias("_all")))
+    counts = rows.filter("_value IS NOT NULL").groupBy(*kind, "_day").agg(F.count("*").alias("_clicks"))
     entries = F.transform("_days", lambda d: F.struct(place(d["_day"], F.col("_value")), F.struct(d["_clicks"].alias("day"), F.col("_all").alias("all"))))
+    counts = counts.repartition(*entity)  # once for both steps that follow
     of_level = [F.flatten(F.collect_list(F.when(F.col("_level") == i, F.col("_entries")))) for i in range(len(levels))]
+    counts = counts.groupBy(*kind).agg(F.collect_list(F.struct("_day", "_clicks")).alias("_days"), F.sum("_clicks").alias("_all"))
     return (counts.select(*entity, "_level", entries.alias("_entries")).groupBy(*entity)
             .agg(*[F.map_from_entries(e).alias(f"counts_{i}") for i, e in enumerate(of_level)]))
 
@@ -72,16 +76,42 @@ def place(day: Column, value: Column) -> Column:
     return day.cast("long") * DAY_STEP + value
 
 
+def attach_user_counts(df: DataFrame, specs: list[tuple[str, list[str]]], hot_clicks: int = HOT_CLICKS) -> DataFrame:
+    """``df`` with counts that have the user among their keys. The clicks move once, by user.
+
+    Clicks without a user, and those of users with more than ``hot_clicks``,
+    are joined with tables of their counts.
+    """
+    users = df.groupBy("user_id").count()
+    apart = users.filter(F.col("user_id").isNull() | (F.col("count") > hot_clicks)).select("user_id").collect()  # few, as each has many clicks
+    hot = [row.user_id for row in apart if row.user_id is not None]
+    is_apart = F.col("user_id").isNull() | F.col("user_id").isin(hot)
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, df.count() // TASK_CLICKS)
+    out = df.filter(~is_apart).repartition(tasks, "user_id")
+    for name, keys in sorted(specs, key=lambda s: (sorted(set(s[1]) - {DAY}), DAY not in s[1])):  # a count by day, then that of all days in the same order
+        keys = sorted(keys, key=lambda k: (k == DAY, k != "user_id"))
+        clicks = F.count("*").over(Window.partitionBy(*keys))
+        out = out.withColumn(name, F.when(reduce(Column.__and__, [F.col(k).isNotNull() for k in keys]), clicks))
+    return out.unionByName(attach_entity_counts(df.filter(is_apart), specs)) if apart else out
+
+
 def attach_counts(df: DataFrame, specs: list[tuple[str, list[str]]]) -> DataFrame:
-    """Add one column per (name, keys): the number of rows sharing those keys.
+    """Add one column per (name, keys): the number of rows sharing those keys. Callers select the columns by name."""
+    of_user = [s for s in specs if "user_id" in s[1]]
+    out = attach_user_counts(df, of_user) if of_user else df
+    return attach_entity_counts(out, [s for s in specs if s not in of_user], df)
+
+
+def attach_entity_counts(out: DataFrame, specs: list[tuple[str, list[str]]], df: DataFrame | None = None) -> DataFrame:
+    """``out`` with counts of the rows of ``df`` (by default its own).
 
     All counts of an entity (an item, or a user and a shop) come with one join, whatever
-    levels and days they are split by. Callers select the columns by name.
+    levels and days they are split by.
     """
+    df = out if df is None else df
     entities: dict[tuple[str, ...], list[tuple[str, list[str]]]] = {}
     for name, keys in specs:
         entities.setdefault(tuple(k for k in keys if k not in (DAY, *LEVEL_KEYS)), []).append((name, keys))
-    out = df
     for entity, wanted in sorted(entities.items(), key=lambda e: -len(e[0])):
         if not entity:
             out = attach_level_counts(out, df, wanted)

@@ -30,8 +30,17 @@ def test_counts_equal_a_count_of_rows(spark):
         assert {r.instance_id: r[name] for r in out} == want, name
 
 
+def test_counts_of_hot_users_equal_those_of_others(spark):
+    columns, rows, clicks = made_up_clicks(spark)
+    specs = [s for s in COUNT_TABLE_SPECS if "user_id" in s[1]]
+    names = ["instance_id", *[name for name, _ in specs]]
+    without, some, most = (sorted(map(tuple, C.attach_user_counts(clicks, specs, hot).select(names).collect())) for hot in (1000, 50, 2))
+    assert without == some == most and len(without) == len(rows)
+
+
 def test_clicks_are_joined_once_per_entity(spark):
     _, _, clicks = made_up_clicks(spark, 5)
+    clicks = clicks.filter("user_id IS NOT NULL")
     plan = C.attach_counts(clicks, COUNT_TABLE_SPECS)._jdf.queryExecution().optimizedPlan().toString()
-    # the user, five item attributes, their five pairs, and one table for levels and days
-    assert len(re.findall(r"\bJoin\b", plan)) == 12
+    # five item attributes, and one table for levels and days; a user's counts need no join
+    assert len(re.findall(r"\bJoin\b", plan)) == 6
