@@ -20,6 +20,16 @@ class ClickLogValidationError(ValueError):
     pass
 
 
+def row_versions(clicks: DataFrame) -> DataFrame:
+    """(instance_id, versions): how many different rows share the id.
+
+    Rows are told apart by a hash of their values and of which are null, so only ids and hashes move.
+    """
+    values = F.xxhash64(*clicks.columns, *[F.col(c).isNull() for c in clicks.columns])
+    rows = clicks.select("instance_id", values.alias("row")).distinct()
+    return rows.groupBy("instance_id").agg(F.count(F.lit(1)).alias("versions"))
+
+
 def quality_report(clicks: DataFrame, cfg: ClickLogConfig = DEFAULT_CONFIG) -> dict[str, int]:
     """Counts of rows, repeats, conflicting keys, sentinels, unlabelled rows and
     out-of-span timestamps. Three aggregations; only scalars reach the driver."""
@@ -34,9 +44,7 @@ def quality_report(clicks: DataFrame, cfg: ClickLogConfig = DEFAULT_CONFIG) -> d
         F.countDistinct("item_id").alias("items"),
         F.countDistinct("shop_id").alias("shops"),
     ).first().asDict()
-    distinct = clicks.distinct()
-    per_id = distinct.groupBy("instance_id").agg(F.count(F.lit(1)).alias("versions"))
-    keys = per_id.agg(F.sum("versions").alias("distinct_rows"),
+    keys = row_versions(clicks).agg(F.sum("versions").alias("distinct_rows"),
                       F.count_if(F.col("versions") > 1).alias("conflicting_ids")).first()
     report = dict(totals)
     report["distinct_rows"] = int(keys["distinct_rows"] or 0)
