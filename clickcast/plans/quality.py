@@ -69,11 +69,16 @@ def click_log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_shop_reach(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
     """Per (shop, day): HyperLogLog++ estimate of distinct users (relative standard
-    error ``rsd``) and the exact click count."""
+    error ``rsd``) and the exact click count.
+
+    A sketch takes some kilobytes. So clicks are dealt out by shop and day
+    first, one row per user, and no task holds sketches of more than its own shops.
+    """
     log = inputs.enriched_log(spark, data_dir)
-    return (log.groupBy("shop_id", "day")
+    users = log.groupBy("shop_id", "day", "user_id").agg(F.count(F.lit(1)).alias("clicks")).repartition("shop_id", "day")
+    return (users.groupBy("shop_id", "day")
             .agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("users_approx"),
-                 F.count(F.lit(1)).alias("clicks"))
+                 F.sum("clicks").alias("clicks"))
             .select("shop_id", F.col("day").cast("int"), "users_approx", "clicks"))
 
 
