@@ -2,16 +2,14 @@
 
 Every feature here is a function of how many of a user's clicks (optionally
 restricted to one item, shop, category or brand) fall before, at and after a
-click's second. The clicks are therefore first reduced to one row per
-(group keys, second) holding the number of clicks in that second and the
-smallest and largest click id. The window functions then run on that reduced
-table, where a group holds at most one row per second of the log's span,
-however many clicks a hot user or item has.
+click's second. Every group lies within one user. So the clicks are dealt out
+by user once, and the windows of all groups run where they lie.
 
-Every group lies within one user. So the clicks are dealt out by user once,
-and each second takes its clicks along through the windows of all groups. Only
-the few users who would fill a task by themselves have their clicks spread by
-all keys of each group, and joined with the per-second results.
+The few users who would fill a task by themselves have their clicks reduced to
+one row per (group keys, second), holding the number of clicks in that second
+and the smallest and largest click id. A group then holds at most one row per
+second of the log's span. The clicks are spread by all keys of each group and
+joined with these per-second results.
 
 Notation for a group of ``n`` clicks: ``b``, ``p`` and ``a`` are the clicks
 strictly before, at (self included) and strictly after the click's second;
@@ -29,6 +27,7 @@ from pyspark.sql import functions as F
 from clickcast.config import DEFAULT_CONFIG, ClickLogConfig
 from clickcast.functions.levels import category_level
 from clickcast.functions.time import local_day_number
+from clickcast.session import fresh_folder
 
 T = "t"
 TASK_CLICKS = 150_000  # a task sorts its clicks many times over, and each sort takes memory
@@ -55,12 +54,12 @@ SAME_SECOND_DISTINCT = {
 }
 
 
-def sequence_base(log: DataFrame, cfg: ClickLogConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Narrow projection of the click log used by all sequence features."""
+def sequence_base(log: DataFrame, cfg: ClickLogConfig = DEFAULT_CONFIG, keep: list[str] | None = None) -> DataFrame:
+    """Narrow projection of the click log used by all sequence features, with the columns ``keep``."""
     return log.select(
         "instance_id", "user_id", "item_id", "shop_id", "item_brand_id", "item_category_list",
         category_level(F.col("item_category_list"), 1).alias("first_category"),
-        F.col("context_timestamp").alias(T),
+        F.col("context_timestamp").alias(T), *(keep or []),
     ).withColumn("day_number", local_day_number(F.col(T), cfg))
 
 
@@ -85,23 +84,20 @@ def up_to(total: Column, ordered: WindowSpec, offset: int) -> Column:
 
 
 def second_table(base: DataFrame, tag: str, req: SecondRequest,
-                 cfg: ClickLogConfig = DEFAULT_CONFIG, carried: list[str] | None = None) -> DataFrame:
+                 cfg: ClickLogConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per-second statistics of one group, keyed by (group keys, t).
 
-    Columns are prefixed with ``{tag}__``: ``p`` (clicks in the second),
-    ``first_id``/``last_id``, and for the all-days (``all_``) and same-day
-    (``day_``) windows ``b``, ``a``, ``n``, ``prev_t``, ``next_t``, plus one
-    column per requested range frame. The columns ``carried`` of a second's
-    clicks are kept in an array, clicks.
+    Columns are prefixed with ``{tag}__``: ``p`` (clicks in the second), for the
+    all-days (``all_``) and same-day (``day_``) windows ``b``, ``a`` and ``n``,
+    with the latter also ``first_id``, ``last_id``, ``day_prev_t`` and
+    ``day_next_t``, plus one column per requested range frame.
     """
     keys = GROUP_KEYS[tag]
-    aggs = [F.count(F.lit(1)).alias("p"),
-            F.min("instance_id").alias("first_id"),
-            F.max("instance_id").alias("last_id")]
+    aggs = [F.count(F.lit(1)).alias("p")]
+    if req.daily:
+        aggs += [F.min("instance_id").alias("first_id"), F.max("instance_id").alias("last_id")]
     if req.same_second_distinct:  # sets of one second are small, and don't copy each row per count as countDistinct does
         aggs += [F.size(F.collect_set(c)).cast("bigint").alias(name) for name, c in SAME_SECOND_DISTINCT.items()]
-    if carried:
-        aggs.append(F.collect_list(F.struct(*carried)).alias("clicks"))
     agg = (base.groupBy(*keys, T).agg(*aggs)
            .withColumn("day_number", local_day_number(F.col(T), cfg)))
 
@@ -114,8 +110,9 @@ def second_table(base: DataFrame, tag: str, req: SecondRequest,
         total = F.sum("p").over(whole)
         cols[f"{prefix}b"] = before
         cols[f"{prefix}n"] = total
-        cols[f"{prefix}prev_t"] = F.lag(T).over(ordered)
-        cols[f"{prefix}next_t"] = F.lead(T).over(ordered)
+        if prefix == "day_":
+            cols[f"{prefix}prev_t"] = F.lag(T).over(ordered)
+            cols[f"{prefix}next_t"] = F.lead(T).over(ordered)
 
     if req.overall or req.ranges:
         stats("all_", keys)
@@ -129,35 +126,81 @@ def second_table(base: DataFrame, tag: str, req: SecondRequest,
     for prefix in ("all_", "day_"):
         if f"{prefix}b" in cols:
             out = out.withColumn(f"{prefix}a", F.col(f"{prefix}n") - F.col(f"{prefix}b") - F.col("p"))
-    value_cols = [c for c in out.columns if c not in keys and c not in (T, "day_number", "clicks")]
-    return out.select(*keys, T, *(["clicks"] if carried else []), *[F.col(c).alias(f"{tag}__{c}") for c in value_cols])
+    value_cols = [c for c in out.columns if c not in keys and c not in (T, "day_number")]
+    return out.select(*keys, T, *[F.col(c).alias(f"{tag}__{c}") for c in value_cols])
 
 
 def with_second_columns(clicks: DataFrame, tag: str, req: SecondRequest, cfg: ClickLogConfig = DEFAULT_CONFIG) -> DataFrame:
-    """``clicks`` with the columns of ``second_table``, without a join: each second takes its clicks along.
+    """``clicks`` with the columns of ``second_table``, without a join or an aggregate.
 
-    Nothing moves if the clicks are dealt out by user.
+    Nothing moves if the clicks are dealt out by user. All windows but those of
+    ``ranges`` agree with one order, by day and second, so the clicks are sorted
+    once for them. In that order a frame up to the current row takes in the
+    whole second.
     """
-    keys = [*GROUP_KEYS[tag], T]
-    table = second_table(clicks, tag, req, cfg, [name for name in clicks.columns if name not in keys])
-    in_group = reduce(Column.__and__, [F.col(k).isNotNull() for k in keys])
-    found = [F.when(in_group, F.col(name)).alias(name) for name in table.columns if name not in (*keys, "clicks")]
-    return table.select(*keys, *found, F.inline("clicks"))
+    keys = GROUP_KEYS[tag]
+    day = local_day_number(F.col(T), cfg)
+    second = Window.partitionBy(*keys, "_day", T)
+    in_group = reduce(Column.__and__, [F.col(k).isNotNull() for k in (*keys, T)])
+    cols = {"p": F.count(F.lit(1)).over(second)}
+    if req.same_second_distinct:
+        cols |= {name: F.size(F.collect_set(c).over(second)).cast("bigint") for name, c in SAME_SECOND_DISTINCT.items()}
+    out = clicks.withColumn("_day", day)
+    scopes = {"all_": (Window.partitionBy(*keys), ["_day", T])} if req.overall or req.ranges else {}
+    if req.daily:
+        scopes["day_"] = Window.partitionBy(*keys, "_day"), [T]
+        # only the first click of a second has one of another second before it, and only the last has one after it
+        ordered = Window.partitionBy(*keys, "_day").orderBy(T)
+        out = out.withColumns({"_lag": F.lag(T).over(ordered), "_lead": F.lead(T).over(ordered)})
+        cols |= {"first_id": F.min("instance_id").over(second), "last_id": F.max("instance_id").over(second),
+                 "day_prev_t": F.min("_lag").over(second), "day_next_t": F.max("_lead").over(second)}
+    for prefix, (group, order) in scopes.items():
+        up_to_second = group.orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        cols |= {f"{prefix}b": F.count(F.lit(1)).over(up_to_second) - cols["p"], f"{prefix}n": F.count(F.lit(1)).over(group)}
+    out = out.withColumns({f"{tag}__{name}": F.when(in_group, col) for name, col in cols.items()})
+    last = {f"{tag}__{prefix}a": F.col(f"{tag}__{prefix}n") - F.col(f"{tag}__{prefix}b") - F.col(f"{tag}__p") for prefix in scopes}
+    if req.daily:
+        last |= {name: F.when(F.col(name) != F.col(T), F.col(name)) for name in (f"{tag}__day_prev_t", f"{tag}__day_next_t")}
+    out = out.withColumns(last)
+    ordered = Window.partitionBy(*keys).orderBy(T)
+    one = F.count(F.lit(1))
+    out = out.withColumns({f"{tag}__rng_{name}": F.when(in_group, up_to(one, ordered, hi) - up_to(one, ordered, lo - 1))
+                           for name, (lo, hi) in req.ranges.items()}) if req.ranges else out
+    return out.drop("_day", "_lag", "_lead")
 
 
-def attach_second_tables(base: DataFrame, requests: dict[str, SecondRequest],
-                         cfg: ClickLogConfig = DEFAULT_CONFIG, hot_clicks: int = HOT_CLICKS) -> DataFrame:
+def attach_second_tables(base: DataFrame, requests: dict[str, SecondRequest], cfg: ClickLogConfig = DEFAULT_CONFIG,
+                         hot_clicks: int = HOT_CLICKS, copies: list[str] | None = None) -> DataFrame:
     """The clicks with the per-second statistics of every requested group.
 
     Clicks of users with more than ``hot_clicks`` are joined with the
-    per-second tables, by all keys of each group.
+    per-second tables, by all keys of each group. Of clicks that agree in
+    ``copies``, if given, one is kept; most are told apart where they lie once dealt out by user.
     """
-    hot_users = F.broadcast(base.groupBy("user_id").count().filter(F.col("count") > hot_clicks).select("user_id"))
+    users = base.groupBy("user_id").count().filter(F.col("user_id").isNotNull() & (F.col("count") > hot_clicks))
+    hot_users = [row.user_id for row in users.select("user_id").collect()]  # few, as each has many clicks
+    is_hot = F.coalesce(F.col("user_id").isin(hot_users), F.lit(False))
     tasks = max(base.sparkSession.sparkContext.defaultParallelism, base.count() // TASK_CLICKS)
-    out = base.join(hot_users, "user_id", "left_anti").repartition(tasks, "user_id")
-    hot = joined = base.join(hot_users, "user_id", "left_semi")
-    for tag, req in requests.items():
+    out = base.filter(~is_hot).repartition(tasks, "user_id")
+    if copies:
+        out = out.dropDuplicates(["user_id", *copies])
+    found: dict[str, Column] = {}
+    for tag, req in requests.items():  # a group's columns go on as one array: rows of a hundred columns take far longer to sort
+        narrow = out.columns
         out = with_second_columns(out, tag, req, cfg)
+        names = [name for name in out.columns if name not in narrow]
+        found |= {name: F.get(f"_{tag}", F.lit(i)).alias(name) for i, name in enumerate(names)}
+        out = out.select(*narrow, F.array(*names).alias(f"_{tag}"))
+    out = out.select(*base.columns, *found.values())
+    if not hot_users:
+        return out
+    hot = base.filter(is_hot)
+    if copies:  # stored, as every table below reads them
+        folder = fresh_folder(base.sparkSession, "hot-users")
+        hot.dropDuplicates(copies).write.parquet(folder)
+        hot = base.sparkSession.read.parquet(folder)
+    joined = hot
+    for tag, req in requests.items():
         joined = joined.join(second_table(hot, tag, req, cfg), GROUP_KEYS[tag] + [T], "left")
     return out.unionByName(joined)
 
@@ -411,15 +454,15 @@ def open_window_count(minutes: int = 15) -> Family:
 
 
 def sequence_features(log: DataFrame, families: list[Family],
-                      cfg: ClickLogConfig = DEFAULT_CONFIG, base: DataFrame | None = None) -> DataFrame:
-    """instance_id plus the output columns of every family, one row per click.
+                      cfg: ClickLogConfig = DEFAULT_CONFIG, base: DataFrame | None = None, copies: list[str] | None = None) -> DataFrame:
+    """instance_id plus the output columns of every family, one row per click (see ``attach_second_tables`` for ``copies``).
 
     A null group key (for example a path without a first category) gives
     null features for that group, as the click belongs to no group.
     """
     if base is None:
         base = sequence_base(log, cfg)
-    joined = attach_second_tables(base, merge_requests(families), cfg)
+    joined = attach_second_tables(base, merge_requests(families), cfg, copies=copies)
     outputs: dict[str, Column] = {}
     for fam in families:
         outputs.update(fam.outputs)

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickcast.operators import sequence as S
 from clickcast.plans import inputs
 from clickcast.plans.counts import materialize
+from clickcast.sources.tables import LABEL, read_clicks
+
+
+# Repeated rows of the log agree in all columns. With the path among those compared, Spark can hash the rows and need not sort them.
+COPIES = ["instance_id", S.T, LABEL, "item_category_list"]
 
 
 def _features(spark: SparkSession, data_dir: str, families) -> DataFrame:
-    """The log is read and freed of repeats once, however many groups the families need."""
-    base = materialize(spark, S.sequence_base(inputs.log(spark, data_dir)), "sequence-base")
-    return S.sequence_features(None, families, base=base)
+    """The clicks move once, by user; repeats are dropped there."""
+    return S.sequence_features(None, families, base=S.sequence_base(read_clicks(spark, data_dir), keep=[LABEL]), copies=COPIES)
 
 
 def same_second_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +115,8 @@ def sequence_features(stack: DataFrame) -> DataFrame:
 
 def sequence_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sequence features of every click of the log and score set B."""
-    base = materialize(spark, S.sequence_base(inputs.stacked_log(spark, data_dir)), "sequence-base")
-    return materialize(spark, S.sequence_features(None, [f() for f in SEQUENCE_TABLE_FAMILIES], base=base),
-                       "sequence-features")
+    to_score = materialize(spark, S.sequence_base(inputs.score_set_b(spark, data_dir)), "sequence-base")
+    base = (S.sequence_base(read_clicks(spark, data_dir), keep=[LABEL]).withColumn("in_log", F.lit(True))
+            .unionByName(to_score.withColumns({LABEL: F.lit(None).cast("int"), "in_log": F.lit(False)})))
+    features = S.sequence_features(None, [f() for f in SEQUENCE_TABLE_FAMILIES], base=base, copies=[*COPIES, "in_log"])
+    return materialize(spark, features, "sequence-features")

@@ -3,7 +3,8 @@
 import pytest
 
 from clickcast.operators import sequence as S
-from clickcast.plans.sequence import SEQUENCE_TABLE_FAMILIES
+from clickcast.plans import sequence
+from clickcast.plans.sequence import COPIES, SEQUENCE_TABLE_FAMILIES
 from tests.clicks import clicks, local
 
 
@@ -21,6 +22,23 @@ def test_hot_users_get_the_same_features(spark, hot_clicks):
     assert features(spark, hot_clicks) == features(spark, 1000)
 
 
+@pytest.mark.parametrize("hot_clicks", [0, 19, 1000])
+def test_repeated_rows_count_once(spark, hot_clicks):
+    rows = [{"instance_id": i, "user_id": None if i % 7 == 0 else i % 3, "context_timestamp": local(0, 1, 0, i // 2)} for i in range(60)]
+    once, twice = (S.sequence_base(clicks(spark, some), keep=["is_trade"]) for some in (rows, rows + rows[::2]))
+    requests = S.merge_requests([S.time_percentile(), S.centred_count(), S.guarded_gap()])
+    wanted = S.attach_second_tables(once, requests)
+    found = S.attach_second_tables(twice, requests, hot_clicks=hot_clicks, copies=COPIES)
+    assert sorted(map(str, found.select(wanted.columns).collect())) == sorted(map(str, wanted.collect()))
+
+
+@pytest.mark.parametrize("job", [sequence.time_percentile])
+def test_a_job_moves_the_clicks_once(spark, tmp_path, job):
+    """Repeats are dropped where the windows run."""
+    clicks(spark, [{}, {}]).write.parquet(f"{tmp_path}/ad_clicks.parquet")
+    assert plan_of(job(spark, str(tmp_path))).count("Exchange ") == 1
+
+
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
