@@ -14,23 +14,32 @@ from clickcast.functions.time import local_day_number
 from clickcast.operators import counts as C
 from clickcast.plans import inputs
 from clickcast.session import fresh_folder
+from clickcast.sources.tables import LABEL, read_clicks
 
 COUNT_INPUT_COLUMNS = ["instance_id", "context_timestamp"] + C.USER_KEYS + [k for k in C.ITEM_KEYS if k != "first_category"]
 
 
-def count_base(df: DataFrame) -> DataFrame:
-    """The narrow columns every count needs: key, day and the ten attributes."""
+def count_base(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The narrow columns every count needs: key, day and the ten attributes; and those to ``keep``."""
     return df.select(
-        *COUNT_INPUT_COLUMNS,
+        *COUNT_INPUT_COLUMNS, *[c for c in keep if c not in COUNT_INPUT_COLUMNS],
         category_level(F.col("item_category_list"), 1).alias("first_category"),
-    ).withColumn(C.DAY, local_day_number(F.col("context_timestamp"))).drop("context_timestamp")
+    ).withColumn(C.DAY, local_day_number(F.col("context_timestamp"))).drop(*{"context_timestamp"} - {*keep})
+
+
+def distinct_base(spark: SparkSession, data_dir: str, used: list[str]) -> DataFrame:
+    """The key and the columns ``used`` of the log's count input, repeats dropped.
+
+    All are numbers by then, so Spark hashes the rows and need not sort them.
+    """
+    clicks = count_base(read_clicks(spark, data_dir), ("context_timestamp", LABEL))
+    return clicks.dropDuplicates(["instance_id", "context_timestamp", LABEL]).select("instance_id", *used)
 
 
 def _with_counts(spark: SparkSession, data_dir: str, specs) -> DataFrame:
     """The clicks with the counts ``specs``; the log is read and freed of repeats once, however many counts there are."""
     used = sorted({key for _, keys in specs for key in keys})
-    base = materialize(spark, count_base(inputs.log(spark, data_dir)).select("instance_id", *used), "count-base")
-    return C.attach_counts(base, specs)
+    return C.attach_counts(materialize(spark, distinct_base(spark, data_dir, used), "count-base"), specs)
 
 
 def key_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +125,9 @@ def count_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     The narrow count input is stored once; the table of each entity then reads
     its own columns of it.
     """
-    base = materialize(spark, count_base(inputs.stacked_log(spark, data_dir)), "count-base")
-    return count_features(base)
+    used = [C.DAY, *C.COUNT_KEYS]
+    to_score = count_base(inputs.score_set_b(spark, data_dir)).select("instance_id", *used)
+    return count_features(materialize(spark, distinct_base(spark, data_dir, used).unionByName(to_score), "count-base"))
 
 
 DROPPED_DAILY = [n for n, _ in C.daily_key_count_specs() + C.daily_pair_count_specs()]

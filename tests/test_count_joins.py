@@ -38,6 +38,21 @@ def test_counts_of_hot_users_equal_those_of_others(spark):
     assert without == some == most and len(without) == len(rows)
 
 
+def test_counts_taken_where_clicks_lie_equal_those_looked_up(spark):
+    _, rows, clicks = made_up_clicks(spark)
+    names = ["instance_id", *[name for name, _ in COUNT_TABLE_SPECS]]
+    looked_up, hot_apart, in_place = (sorted(map(str, C.attach_counts(clicks, COUNT_TABLE_SPECS, hot, few).select(names).collect()))
+                                      for hot, few in ((1000, 1000), (20, 5), (1000, 5)))
+    assert looked_up == hot_apart == in_place and len(in_place) == len(rows)
+
+
+def test_no_table_of_counts_is_joined_where_values_are_many(spark):
+    _, _, clicks = made_up_clicks(spark)
+    specs = [s for s in C.pair_count_specs() if "item_id" in s[1] and "user_id" not in s[1]]
+    plan = C.attach_counts(clicks, specs, few_values=5)._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.findall(r"\bJoin\b", plan)
+
+
 def test_clicks_are_joined_once_per_entity(spark):
     _, _, clicks = made_up_clicks(spark, 5)
     clicks = clicks.filter("user_id IS NOT NULL")
