@@ -97,14 +97,29 @@ def attach_user_counts(df: DataFrame, specs: list[tuple[str, list[str]]], hot_cl
 def attach_counts(df: DataFrame, specs: list[tuple[str, list[str]]], hot_clicks: int = HOT_CLICKS, few_values: int = FEW_VALUES) -> DataFrame:
     """Add one column per (name, keys): the number of rows sharing those keys. Callers select the columns by name."""
     of_user = [s for s in specs if "user_id" in s[1]]
-    out = attach_user_counts(df, of_user, hot_clicks) if of_user else df
+    found: dict[str, Column] = {}
+    out = packed(attach_user_counts(df, of_user, hot_clicks), of_user, "user_id", found) if of_user else df
     rest = [s for s in specs if s not in of_user]
     common = {key: common_values(df, key, hot_clicks, few_values) for key in ITEM_KEYS if any(key in keys for _, keys in rest)}
     for key, (_, is_all) in sorted(common.items(), key=lambda c: c[1][1]):  # those that move the clicks first, while a click has few counts
         wanted = [s for s in rest if key in s[1]]
         rest = [s for s in rest if s not in wanted]
-        out = attach_dealt_counts(out, df, key, wanted, *common[key])
-    return attach_entity_counts(out, rest, df)
+        out = packed(attach_dealt_counts(out, df, key, wanted, *common[key]), wanted, key, found)
+    out = attach_entity_counts(out, rest, df)
+    return out.select(*df.columns, *[found.get(name, F.col(name)).alias(name) for name, _ in specs])
+
+
+def packed(out: DataFrame, specs: list[tuple[str, list[str]]], key: str, found: dict[str, Column]) -> DataFrame:
+    """``out`` with the counts ``specs`` in arrays, as rows of many columns take far longer to sort; ``found`` gets each count's place.
+
+    Daily counts of pairs have an array of their own, which isn't built if none of them is used.
+    """
+    names = [name for name, _ in specs]
+    arrays = {f"_{key}_daily_pairs": [name for name, keys in specs if DAY in keys and len(keys) > 2],
+              f"_{key}": [name for name, keys in specs if DAY not in keys or len(keys) < 3]}
+    arrays = {array: held for array, held in arrays.items() if held}
+    found |= {name: F.get(array, F.lit(i)) for array, held in arrays.items() for i, name in enumerate(held)}
+    return out.select(*[c for c in out.columns if c not in names], *[F.array(*held).alias(array) for array, held in arrays.items()])
 
 
 def common_values(df: DataFrame, key: str, hot_clicks: int, few_values: int) -> tuple[list, bool]:
